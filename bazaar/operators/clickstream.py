@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.timestamps import day_bucket, epoch_micros, month_bucket, seconds_between
-from bazaar.operators.sessions import SESSION_GAP_SECONDS, event_order_key, inactivity_runs
+from bazaar.operators.sessions import (
+    SESSION_SQL_ORDER,
+    SESSION_GAP_SECONDS,
+    SESSIONIZED_CTE,
+    event_order_key,
+    inactivity_runs,
+)
+from bazaar.operators.staging_sql import STG_CLICKSTREAM_CTE
 
 ANONYMOUS = "anonymous"
 
@@ -240,3 +247,68 @@ def approx_fulfilment_quantiles(orders: DataFrame, accuracy: int = 10_000) -> Da
         F.col("_s")[0].alias("p50_ship_hours"), F.col("_s")[1].alias("p90_ship_hours"),
         F.col("_d")[0].alias("p50_deliver_hours"), F.col("_d")[1].alias("p90_deliver_hours"),
     )
+
+
+_SESSION_BASE = f"WITH {STG_CLICKSTREAM_CTE}, {SESSIONIZED_CTE}"
+
+SESSION_SUMMARY_SQL = f"""{_SESSION_BASE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY enhanced_session_id ORDER BY {SESSION_SQL_ORDER}) AS k
+           FROM sessionized WHERE enhanced_session_id IS NOT NULL)
+SELECT enhanced_session_id, any_value(raw_session_id) AS raw_session_id,
+       max(CASE WHEN k = 1 THEN user_id END) AS user_id,
+       min(event_ts) AS session_start, max(event_ts) AS session_end,
+       (floor(epoch_us(max(event_ts)) / 1000000) - floor(epoch_us(min(event_ts)) / 1000000))::BIGINT AS duration_seconds,
+       count(*)::BIGINT AS event_count, count(DISTINCT event_id)::BIGINT AS distinct_events,
+       max(CASE WHEN k = 1 THEN page_url END) AS first_page,
+       coalesce(bool_or(lower(trim(event_action)) = 'purchase'), false) AS has_purchase
+FROM ranked GROUP BY enhanced_session_id"""
+
+SESSION_COUNTS_BY_USER_SQL = f"""{_SESSION_BASE}
+SELECT user_id, count(DISTINCT enhanced_session_id)::BIGINT AS sessions, count(*)::BIGINT AS events
+FROM sessionized GROUP BY user_id"""
+
+DAILY_ACTIVE_VISITORS_SQL = f"""{_SESSION_BASE}
+SELECT event_ts::DATE::TIMESTAMP AS activity_date, count(*)::BIGINT AS events,
+       count(DISTINCT user_id)::BIGINT AS visitors,
+       count(DISTINCT CASE WHEN user_id <> 'anonymous' THEN user_id END)::BIGINT AS known_visitors,
+       count(DISTINCT enhanced_session_id)::BIGINT AS sessions
+FROM sessionized WHERE event_ts IS NOT NULL GROUP BY 1"""
+
+EVENT_ACTION_FUNNEL_SQL = f"""{_SESSION_BASE},
+per_session AS (
+  SELECT enhanced_session_id, min(event_ts) AS start_ts,
+         bool_or(lower(trim(event_action)) = 'product') AS p, bool_or(lower(trim(event_action)) = 'cart') AS c,
+         bool_or(lower(trim(event_action)) = 'purchase') AS b
+  FROM sessionized WHERE enhanced_session_id IS NOT NULL GROUP BY 1)
+SELECT start_ts::DATE::TIMESTAMP AS session_date, count(*)::BIGINT AS sessions,
+       count(CASE WHEN p THEN 1 END)::BIGINT AS product_sessions, count(CASE WHEN c THEN 1 END)::BIGINT AS cart_sessions,
+       count(CASE WHEN b THEN 1 END)::BIGINT AS purchase_sessions
+FROM per_session WHERE start_ts IS NOT NULL GROUP BY 1"""
+
+TOP_PAGES_SQL = f"""WITH {STG_CLICKSTREAM_CTE},
+v AS (SELECT page_url, count(*)::BIGINT AS views FROM stg_clickstream_lineage WHERE page_url IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY views DESC, page_url ASC))::INTEGER AS view_rank, page_url, views
+FROM v ORDER BY views DESC, page_url ASC LIMIT 20"""
+
+LATE_EVENTS_REPORT_SQL = f"""WITH {STG_CLICKSTREAM_CTE},
+d AS (SELECT ingested_at, trunc((epoch_us(ingested_at) - epoch_us(event_ts)) / 1000000)::BIGINT AS delay
+      FROM stg_clickstream_lineage WHERE event_ts IS NOT NULL)
+SELECT ingested_at::DATE::TIMESTAMP AS load_date, count(*)::BIGINT AS row_count,
+       count(CASE WHEN delay > 3600 THEN 1 END)::BIGINT AS late_rows, max(delay) AS max_delay_seconds
+FROM d GROUP BY 1"""
+
+DUPLICATE_EVENT_DELIVERIES_SQL = f"""WITH {STG_CLICKSTREAM_CTE}
+SELECT event_id, count(*)::BIGINT AS deliveries, count(DISTINCT metadata_filename)::BIGINT AS files,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM stg_clickstream_lineage WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+DISTINCT_EVENT_USERS_SQL = f"WITH {STG_CLICKSTREAM_CTE} SELECT DISTINCT user_id FROM stg_clickstream_lineage"
+
+USER_SESSION_WINDOWS_SQL = f"""WITH {STG_CLICKSTREAM_CTE},
+e AS (SELECT user_id, event_ts, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS prev_ts
+      FROM stg_clickstream_lineage WHERE event_ts IS NOT NULL AND user_id <> 'anonymous'),
+f AS (SELECT *, CASE WHEN prev_ts IS NULL OR floor(epoch_us(event_ts) / 1000000) - floor(epoch_us(prev_ts) / 1000000) > 1800
+                THEN 1 ELSE 0 END AS flag FROM e),
+s AS (SELECT *, sum(flag) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS seq FROM f)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_last_event, count(*)::BIGINT AS events
+FROM s GROUP BY user_id, seq"""

@@ -142,3 +142,100 @@ def _count(violations: DataFrame, model: str, column: str, check: str) -> DataFr
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
         "failures",
     )
+
+
+def _sql_unique(model: str, col: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{col}' AS column_name, {col} AS key_value, count(*)::BIGINT AS occurrences "
+        f"FROM {model} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    )
+
+
+def _sql_not_null(model: str, col: str) -> str:
+    return f"SELECT '{model}' AS model, '{col}' AS column_name, {_KEY_OF[model]} AS row_key FROM {model} WHERE {col} IS NULL"
+
+
+def _sql_relationship(child: str, col: str, parent: str, field: str) -> str:
+    return (
+        f"SELECT '{child}' AS model, '{col}' AS column_name, c.{col} AS key_value, c.{_KEY_OF[child]} AS row_key "
+        f"FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = c.{col})"
+    )
+
+
+def _staged_ctes() -> str:
+    from bazaar.operators.staging_sql import (
+        STG_DISTRIBUTION_CENTERS_CTE,
+        STG_INVENTORY_ITEMS_CTE,
+        STG_ORDER_ITEMS_CTE,
+        STG_ORDERS_CTE,
+        STG_PRODUCTS_CTE,
+        STG_USERS_CTE,
+    )
+
+    return ", ".join(
+        [STG_USERS_CTE, STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE, STG_PRODUCTS_CTE, STG_INVENTORY_ITEMS_CTE,
+         STG_DISTRIBUTION_CENTERS_CTE]
+    )
+
+
+_NOT_NULL_ORDER = [
+    ("stg_users", "user_id"), ("stg_users", "email"), ("stg_orders", "order_id"), ("stg_orders", "user_id"),
+    ("stg_order_items", "order_item_id"), ("stg_products", "product_id"),
+    ("stg_inventory_items", "inventory_item_id"), ("stg_inventory_items", "product_id"),
+    ("stg_distribution_centers", "dc_id"),
+]
+
+CHECK_UNIQUE_KEYS_SQL = f"WITH {_staged_ctes()} " + " UNION ALL ".join(_sql_unique(m, k) for m, k in MODEL_KEYS)
+
+CHECK_NOT_NULL_SQL = f"WITH {_staged_ctes()} " + " UNION ALL ".join(_sql_not_null(m, c) for m, c in _NOT_NULL_ORDER)
+
+CHECK_RELATIONSHIPS_SQL = f"WITH {_staged_ctes()} " + " UNION ALL ".join(
+    _sql_relationship(c, col, p, f) for c, col, p, f in RELATIONSHIPS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {_staged_ctes()}
+SELECT item_status AS status_value, count(*)::BIGINT AS occurrences FROM stg_order_items
+WHERE item_status IS NOT NULL AND item_status NOT IN ('Shipped', 'Complete', 'Returned', 'Cancelled', 'Processing')
+GROUP BY 1"""
+
+
+def _customer_360_sql_body() -> str:
+    from bazaar.operators.customers import CUSTOMER_360_SQL
+
+    return CUSTOMER_360_SQL
+
+
+CHECK_NON_NEGATIVE_REVENUE_SQL = (
+    f"SELECT user_id, lifetime_revenue FROM ({_customer_360_sql_body()}) c WHERE lifetime_revenue < 0"
+)
+
+
+def _report_sql() -> str:
+    parts = []
+    for m, k in MODEL_KEYS:
+        parts.append(f"SELECT '{m}' AS model, '{k}' AS column_name, 'unique' AS check_name, "
+                     f"(SELECT count(*) FROM ({_sql_unique(m, k)}))::BIGINT AS failures")
+        parts.append(f"SELECT '{m}', '{k}', 'not_null', (SELECT count(*) FROM ({_sql_not_null(m, k)}))::BIGINT")
+    for m, c in EXTRA_NOT_NULL:
+        parts.append(f"SELECT '{m}', '{c}', 'not_null', (SELECT count(*) FROM ({_sql_not_null(m, c)}))::BIGINT")
+    for c, col, p, f in RELATIONSHIPS:
+        parts.append(
+            f"SELECT '{c}', '{col}', 'relationships', (SELECT count(*) FROM ({_sql_relationship(c, col, p, f)}))::BIGINT"
+        )
+    parts.append(
+        "SELECT 'stg_order_items', 'item_status', 'accepted_values', (SELECT count(DISTINCT item_status) FROM "
+        "stg_order_items WHERE item_status IS NOT NULL AND item_status NOT IN "
+        "('Shipped', 'Complete', 'Returned', 'Cancelled', 'Processing'))::BIGINT"
+    )
+    parts.append(
+        "SELECT 'int_customer_orders', 'lifetime_revenue', 'non_negative', (SELECT count(*) FROM ("
+        f"{_customer_360_sql_body()}) c WHERE lifetime_revenue < 0)::BIGINT"
+    )
+    body = " UNION ALL ".join(parts)
+    return (
+        f"WITH {_staged_ctes()}, r AS ({body}) "
+        "SELECT model, column_name, check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r"
+    )
+
+
+DATA_QUALITY_REPORT_SQL = _report_sql()

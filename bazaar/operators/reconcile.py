@@ -91,3 +91,36 @@ def unparseable_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
     raw = tables["raw_clickstream"].agg(F.count(F.when(is_bad_timestamp(created), True)).alias("bad_values"))
     parts.append(raw.select(F.lit("raw_clickstream").alias("table_name"), F.lit("created_at").alias("column_name"), "bad_values"))
     return reduce(DataFrame.unionByName, parts)
+
+
+ORDERS_USERS_MATCH_COUNT_SQL = """SELECT count(*)::BIGINT AS n FROM shop_orders o JOIN shop_users u ON o.user_id = u.id"""
+
+ORDERING_USERS_INTERSECT_SQL = """SELECT DISTINCT o.user_id FROM shop_orders o
+WHERE o.user_id IS NOT NULL AND o.user_id IN (SELECT id FROM shop_users)"""
+
+INGEST_FRESHNESS_SQL = """SELECT count(*)::BIGINT AS n, max(ingested_at) AS last_ingested_at FROM raw_clickstream"""
+
+LOAD_HISTORY_SQL = """SELECT metadata_filename, count(*)::BIGINT AS row_count, max(ingested_at) AS last_ingested_at
+FROM raw_clickstream
+WHERE ingested_at BETWEEN (SELECT max(ingested_at) FROM raw_clickstream) - INTERVAL 1 HOUR
+                      AND (SELECT max(ingested_at) FROM raw_clickstream)
+GROUP BY 1"""
+
+
+def _unparseable_sql() -> str:
+    from bazaar.functions.timestamps import duckdb_timestamp
+    from bazaar.operators.staging_sql import STG_CLICKSTREAM_CTE
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"count(CASE WHEN {c} IS NOT NULL AND {duckdb_timestamp(c)} IS NULL THEN 1 END)::BIGINT AS bad_values FROM {t}"
+        for t, c in TIMESTAMP_COLUMNS
+    ]
+    parts.append(
+        "SELECT 'raw_clickstream', 'created_at', count(CASE WHEN m_created IS NOT NULL AND "
+        f"{duckdb_timestamp('m_created')} IS NULL THEN 1 END)::BIGINT FROM click_members"
+    )
+    return f"WITH {STG_CLICKSTREAM_CTE} " + " UNION ALL ".join(parts)
+
+
+UNPARSEABLE_TIMESTAMPS_SQL = _unparseable_sql()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.text import full_name
 from bazaar.functions.timestamps import hour_number, seconds_between
 from bazaar.operators.staging import CLICKSTREAM_COLUMNS
+from bazaar.operators.staging_sql import STG_CLICKSTREAM_CTE, STG_USERS_CTE
 
 SESSION_GAP_SECONDS = 1800
 
@@ -198,3 +199,34 @@ def fct_clickstream_sessions(sessionized: DataFrame, users: DataFrame) -> DataFr
     repeat the event)."""
     j = events_with_customers(sessionized.select(*JOURNEY_COLUMNS[:6], "user_id", "ingested_at"), users)
     return j.select(*JOURNEY_COLUMNS[:6], F.col("customer_id").alias("user_id"), "customer_name", "email")
+
+
+SESSION_SQL_ORDER = (
+    "event_ts ASC NULLS LAST, event_id ASC NULLS LAST, ingested_at ASC NULLS LAST, "
+    "metadata_filename ASC NULLS LAST, metadata_file_row_number ASC NULLS LAST"
+)
+
+# The textbook single-window form, used to cross-check the bucketed one.
+SESSIONIZED_CTE = f"""with_prev AS (
+  SELECT *, lag(event_ts) OVER (PARTITION BY raw_session_id ORDER BY {SESSION_SQL_ORDER}) AS prev_event_ts
+  FROM stg_clickstream_lineage),
+with_flag AS (
+  SELECT *, CASE WHEN prev_event_ts IS NULL THEN 1 WHEN event_ts IS NULL THEN 0
+                 WHEN floor(epoch_us(event_ts) / 1000000) - floor(epoch_us(prev_event_ts) / 1000000) > 1800 THEN 1
+                 ELSE 0 END::INTEGER AS is_new_session_flag
+  FROM with_prev),
+sessionized AS (
+  SELECT *, CASE WHEN raw_session_id IS NOT NULL THEN raw_session_id || '-' ||
+            CAST(sum(is_new_session_flag) OVER (PARTITION BY raw_session_id ORDER BY {SESSION_SQL_ORDER}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS VARCHAR) END AS enhanced_session_id
+  FROM with_flag)"""
+
+SESSIONIZE_EVENTS_SQL = f"""WITH {STG_CLICKSTREAM_CTE}, {SESSIONIZED_CTE}
+SELECT event_id, user_id, raw_session_id, event_ts, event_action, page_url, browser, metadata_filename,
+       ingested_at, prev_event_ts, is_new_session_flag, enhanced_session_id
+FROM sessionized"""
+
+FCT_CLICKSTREAM_SESSIONS_SQL = f"""WITH {STG_CLICKSTREAM_CTE}, {SESSIONIZED_CTE}, {STG_USERS_CTE}
+SELECT s.event_id, s.enhanced_session_id, s.event_ts, s.event_action, s.page_url, s.browser, u.user_id,
+       u.first_name || ' ' || u.last_name AS customer_name, u.email
+FROM sessionized s LEFT JOIN stg_users u ON CAST(u.user_id AS VARCHAR) = s.user_id"""

@@ -44,3 +44,36 @@ STG_ORDER_ITEMS_SQL = f"WITH {STG_ORDER_ITEMS_CTE} SELECT * FROM stg_order_items
 STG_PRODUCTS_SQL = f"WITH {STG_PRODUCTS_CTE} SELECT * FROM stg_products"
 STG_INVENTORY_ITEMS_SQL = f"WITH {STG_INVENTORY_ITEMS_CTE} SELECT * FROM stg_inventory_items"
 STG_DISTRIBUTION_CENTERS_SQL = f"WITH {STG_DISTRIBUTION_CENTERS_CTE} SELECT * FROM stg_distribution_centers"
+
+# Whole-number text to digits, other text unchanged (DuckDB form of the rule).
+def _whole(expr: str) -> str:
+    dec = f"TRY_CAST({expr} AS DECIMAL(38,6))"
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '-?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') AND {dec} = floor({dec}) "
+        f"THEN CAST(CAST({dec} AS DECIMAL(38,0)) AS VARCHAR) END)"
+    )
+
+
+def _member(name: str) -> str:
+    return f"json_extract_string(doc, '$.\"{name}\"')"
+
+
+STG_CLICKSTREAM_CTE = f"""click_text AS (
+  SELECT *, regexp_replace(event_data, '(:\\s*)NaN(\\s*[,}}])', '\\1null\\2', 'g') AS txt FROM raw_clickstream),
+click_valid AS (SELECT *, CASE WHEN json_valid(txt) THEN txt::JSON END AS vdoc FROM click_text),
+click_docs AS (SELECT *, CASE WHEN json_type(vdoc) = 'OBJECT' THEN vdoc END AS doc FROM click_valid),
+click_members AS (
+  SELECT {_member('id')} AS m_id, {_member('user_id')} AS m_user, {_member('session_id')} AS m_session,
+         {_member('created_at')} AS m_created, {_member('event_type')} AS m_type, {_member('uri')} AS m_uri,
+         {_member('browser')} AS m_browser, metadata_filename, metadata_file_row_number, ingested_at
+  FROM click_docs),
+stg_clickstream_lineage AS (
+  SELECT TRY_CAST({_whole('m_id')} AS BIGINT) AS event_id,
+         CASE WHEN m_user IS NULL THEN 'anonymous' ELSE coalesce({_whole('m_user')}, m_user) END AS user_id,
+         m_session AS raw_session_id, {_ts('m_created')} AS event_ts, m_type AS event_action, m_uri AS page_url,
+         m_browser AS browser, metadata_filename, ingested_at, metadata_file_row_number
+  FROM click_members)"""
+
+STG_CLICKSTREAM_SQL = f"""WITH {STG_CLICKSTREAM_CTE}
+SELECT event_id, user_id, raw_session_id, event_ts, event_action, page_url, browser, metadata_filename, ingested_at
+FROM stg_clickstream_lineage"""
