@@ -70,6 +70,13 @@ def new_session_flag(prev_ts: Column, ts: Column, gap_seconds: int) -> Column:
     )
 
 
+def with_group_key(df: DataFrame, group_col: str) -> DataFrame:
+    """Add the non-NULL group key used for partitioning: ``_gkey`` (the value
+    as text, '' for NULL) and ``_gnull`` (whether the value is NULL)."""
+    g = F.col(group_col)
+    return df.withColumn("_gkey", F.coalesce(g.cast("string"), F.lit(""))).withColumn("_gnull", g.isNull())
+
+
 def inactivity_runs(
     df: DataFrame,
     group_col: str,
@@ -77,16 +84,21 @@ def inactivity_runs(
     order: list[Column],
     id_col: str | None,
     gap_seconds: int = SESSION_GAP_SECONDS,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_prev_ts``, ``_flag`` and ``_seq`` (running flag count) per group.
 
     ``order`` must sort by ``ts_col`` first (NULL last). Groups may be NULL
     (all NULL groups form one group). Buckets: the hour of the time; NULL
     times are bucketed by ``id_col`` blocks, then by load hour.
+
+    ``carry`` continues groups from rows that are not part of ``df`` but come
+    before all of its rows: columns ``_gkey``, ``_gnull`` (see
+    :func:`group_key`), ``_carry0_ts`` (time of the last earlier row) and
+    ``_carry0_seq`` (flags counted so far).
     """
-    g = F.col(group_col)
     ts = F.col(ts_col)
-    keyed = df.withColumn("_gkey", F.coalesce(g.cast("string"), F.lit(""))).withColumn("_gnull", g.isNull())
+    keyed = with_group_key(df, group_col)
     b1 = F.when(ts.isNotNull(), hour_number(ts)).otherwise(F.lit(_FAR))
     if id_col is not None:
         ident = F.col(id_col)
@@ -111,10 +123,20 @@ def inactivity_runs(
     )
 
     w_bucket = Window.partitionBy("_gkey", "_gnull").orderBy("_b1", "_b2")
+    summary = rows.groupBy(*keys).agg(
+        F.min(ts_col).alias("_first_ts"), F.max(ts_col).alias("_last_ts"), F.sum("_nf").alias("_nflags")
+    )
+    if carry is not None:
+        summary = summary.join(carry.select("_gkey", "_gnull", "_carry0_ts", "_carry0_seq"), ["_gkey", "_gnull"], "left")
+    else:
+        summary = summary.withColumn("_carry0_ts", F.lit(None).cast(df.schema[ts_col].dataType)).withColumn(
+            "_carry0_seq", F.lit(0).cast("bigint")
+        )
+    has_prev = F.lag(F.lit(1)).over(w_bucket).isNotNull()
     summary = (
-        rows.groupBy(*keys)
-        .agg(F.min(ts_col).alias("_first_ts"), F.max(ts_col).alias("_last_ts"), F.sum("_nf").alias("_nflags"))
-        .withColumn("_carry_ts", F.lag("_last_ts").over(w_bucket))
+        summary.withColumn(
+            "_carry_ts", F.when(has_prev, F.lag("_last_ts").over(w_bucket)).otherwise(F.col("_carry0_ts"))
+        )
         .withColumn("_first_flag", new_session_flag(F.col("_carry_ts"), F.col("_first_ts"), gap_seconds))
         .withColumn(
             "_before",
@@ -123,7 +145,8 @@ def inactivity_runs(
                     w_bucket.rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
-            ),
+            )
+            + F.coalesce(F.col("_carry0_seq"), F.lit(0)),
         )
         .select(*keys, "_carry_ts", "_first_flag", "_before")
     )
@@ -139,16 +162,24 @@ def inactivity_runs(
 
 
 def sessionize(
-    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, keep_row_number: bool = False
+    events: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    keep_row_number: bool = False,
+    carry: DataFrame | None = None,
+    keep_seq: bool = False,
 ) -> DataFrame:
     """Sessionize staged clickstream rows (``int_sessionized_events``).
 
     Adds ``prev_event_ts``, ``is_new_session_flag`` and ``enhanced_session_id``
-    (NULL for a NULL raw session id). Every input row is kept.
+    (NULL for a NULL raw session id). Every input row is kept. ``carry``
+    continues sessions from earlier rows (see :func:`inactivity_runs`);
+    ``keep_seq`` keeps the session number as ``session_seq``.
     """
     if "metadata_file_row_number" not in events.columns:
         events = events.withColumn("metadata_file_row_number", F.lit(None).cast("bigint"))
-    runs = inactivity_runs(events, "raw_session_id", "event_ts", event_order(events), "event_id", gap_seconds)
+    runs = inactivity_runs(
+        events, "raw_session_id", "event_ts", event_order(events), "event_id", gap_seconds, carry
+    )
     out = runs.select(
         *CLICKSTREAM_COLUMNS,
         F.col("_prev_ts").alias("prev_event_ts"),
@@ -158,8 +189,10 @@ def sessionize(
             F.concat(F.col("raw_session_id"), F.lit("-"), F.col("_seq").cast("string")),
         ).alias("enhanced_session_id"),
         "metadata_file_row_number",
+        F.col("_seq").alias("session_seq"),
     )
-    return out if keep_row_number else out.drop("metadata_file_row_number")
+    out = out if keep_row_number else out.drop("metadata_file_row_number")
+    return out if keep_seq else out.drop("session_seq")
 
 
 def previous_event_ts(events: DataFrame) -> DataFrame:
