@@ -17,7 +17,10 @@ from bazaar.functions._col import as_col
 # optional " UTC" or "+HH:MM" / "-HH:MM" suffix.
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?: UTC|[+-]\d{2}:\d{2})?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -37,7 +40,7 @@ def is_bad_timestamp(text: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 for a ``TIMESTAMP_NTZ`` (zone independent)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, as_col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), as_col(ts))
 
 
 def epoch_seconds_floor(ts: Column | str) -> Column:

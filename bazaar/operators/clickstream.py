@@ -26,12 +26,13 @@ def _action(name: str):
     return F.lower(F.trim(F.col("event_action"))) == name
 
 
-def session_summary(sessionized: DataFrame) -> DataFrame:
+def session_summary(sessionized: DataFrame, with_cart: bool = False) -> DataFrame:
     """One row per inactivity session: visitor, span, counts, landing page, purchase.
 
     The session's visitor and landing page are those of its first row in the
     sessionize order, picked with ``min_by`` over the order key, so no session
-    is ever collected into a list.
+    is ever collected into a list. ``with_cart`` adds whether the session
+    reached the cart.
     """
     s = sessionized.filter(F.col("enhanced_session_id").isNotNull())
     if "metadata_file_row_number" not in s.columns:
@@ -45,6 +46,7 @@ def session_summary(sessionized: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.max(_action("purchase")).alias("has_purchase"),
+        F.max(_action("cart")).alias("reached_cart"),
     )
     return g.select(
         "enhanced_session_id", "raw_session_id", F.col("_first.user_id").alias("user_id"),
@@ -52,6 +54,7 @@ def session_summary(sessionized: DataFrame) -> DataFrame:
         seconds_between("session_start", "session_end").alias("duration_seconds"),
         "event_count", "distinct_events", F.col("_first.page_url").alias("first_page"),
         F.coalesce("has_purchase", F.lit(False)).alias("has_purchase"),
+        *([F.coalesce("reached_cart", F.lit(False)).alias("reached_cart")] if with_cart else []),
     )
 
 
@@ -312,3 +315,24 @@ f AS (SELECT *, CASE WHEN prev_ts IS NULL OR floor(epoch_us(event_ts) / 1000000)
 s AS (SELECT *, sum(flag) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS seq FROM f)
 SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_last_event, count(*)::BIGINT AS events
 FROM s GROUP BY user_id, seq"""
+
+
+def customer_journey(summary: DataFrame, users: DataFrame) -> DataFrame:
+    """Per known customer and inactivity session: who, when, how long, where
+    they landed and how far they got (cart, purchase).
+
+    Built on the session summary (already one row per session), joined to the
+    customer rows on the visitor id written as decimal text; guest and unknown
+    visitors are left out. Repeated customer rows repeat the session.
+    """
+    s = summary.filter(F.col("user_id").rlike(r"^-?[0-9]+$"))
+    u = users.select(
+        F.col("user_id").cast("string").alias("_ukey"), F.col("user_id").alias("customer_id"),
+        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"), "email",
+    )
+    j = s.join(u, s["user_id"] == u["_ukey"])
+    return j.select(
+        F.col("customer_id").alias("user_id"), "customer_name", "email", "enhanced_session_id", "raw_session_id",
+        "session_start", "session_end", "duration_seconds", "event_count", F.col("first_page").alias("landing_page"),
+        "reached_cart", "has_purchase",
+    )

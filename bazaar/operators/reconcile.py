@@ -124,3 +124,36 @@ def _unparseable_sql() -> str:
 
 
 UNPARSEABLE_TIMESTAMPS_SQL = _unparseable_sql()
+
+
+def _model_row_counts_sql() -> str:
+    from bazaar.operators.customers import CUSTOMER_360_SQL, DIM_CUSTOMERS_SQL
+    from bazaar.operators.logistics import DIM_PRODUCTS_SQL, FCT_LOGISTICS_OPTIMIZATION_SQL, ORDER_LOGISTICS_JOINED_SQL
+    from bazaar.operators.sales import FCT_DAILY_SALES_SQL, FCT_REVENUE_PERFORMANCE_SQL
+    from bazaar.operators.sessions import FCT_CLICKSTREAM_SESSIONS_SQL, SESSIONIZE_EVENTS_SQL
+    from bazaar.operators.staging_sql import (
+        STG_CLICKSTREAM_SQL,
+        STG_DISTRIBUTION_CENTERS_SQL,
+        STG_INVENTORY_ITEMS_SQL,
+        STG_ORDER_ITEMS_SQL,
+        STG_ORDERS_SQL,
+        STG_PRODUCTS_SQL,
+        STG_USERS_SQL,
+    )
+
+    models = [
+        ("raw_clickstream", "SELECT * FROM raw_clickstream"),
+        ("stg_users", STG_USERS_SQL), ("stg_orders", STG_ORDERS_SQL), ("stg_order_items", STG_ORDER_ITEMS_SQL),
+        ("stg_products", STG_PRODUCTS_SQL), ("stg_inventory_items", STG_INVENTORY_ITEMS_SQL),
+        ("stg_distribution_centers", STG_DISTRIBUTION_CENTERS_SQL), ("stg_clickstream", STG_CLICKSTREAM_SQL),
+        ("int_sessionized_events", SESSIONIZE_EVENTS_SQL), ("int_customer_orders", CUSTOMER_360_SQL),
+        ("int_order_logistics_joined", ORDER_LOGISTICS_JOINED_SQL),
+        ("fct_clickstream_sessions", FCT_CLICKSTREAM_SESSIONS_SQL), ("fct_daily_sales", FCT_DAILY_SALES_SQL),
+        ("fct_revenue_performance", FCT_REVENUE_PERFORMANCE_SQL),
+        ("fct_logistics_optimization", FCT_LOGISTICS_OPTIMIZATION_SQL), ("dim_customers", DIM_CUSTOMERS_SQL),
+        ("dim_products", DIM_PRODUCTS_SQL),
+    ]
+    return " UNION ALL ".join(f"SELECT '{n}' AS model, (SELECT count(*) FROM ({q}))::BIGINT AS n" for n, q in models)
+
+
+MODEL_ROW_COUNTS_SQL = _model_row_counts_sql()

@@ -73,3 +73,8 @@ def run_approx_session_duration_quantiles(spark: SparkSession, source_dir: str)
 
 def run_approx_fulfilment_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return clickstream.approx_fulfilment_quantiles(ShopModels(spark, source_dir).stg_orders)
+
+
+def run_customer_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShopModels(spark, source_dir)
+    return clickstream.customer_journey(clickstream.session_summary(m.sessionized_lineage, with_cart=True), m.stg_users)
