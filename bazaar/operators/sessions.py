@@ -6,12 +6,12 @@ A raw browser session is cut into inactivity sessions: a gap of more than
 
 Why not one window per raw session? A single raw session (a storefront
 monitor) can hold a large share of all events, and a window partition is
-processed by one task. The rows are therefore windowed per raw session *and
-hour bucket* of the ordering key; each bucket reports a tiny summary (first and
-last time, flags inside it), a window over those summaries yields the carry
-into each bucket (previous time, sessions so far), and the carry is joined back
-on the same keys the rows are already partitioned by. The big table is shuffled
-once; only summaries move after that.
+processed by one task. Rows are therefore windowed per raw session *and* time
+bucket of ``gap_seconds``; each bucket also yields a tiny summary (first and
+last time, row count) by plain aggregation, a window over those summaries
+gives the carry into each bucket (previous time, sessions so far), and the
+carry is joined back. The big table is shuffled once; only summaries, combined
+map-side, move after that. See :func:`inactivity_runs`.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.text import full_name
-from bazaar.functions.timestamps import hour_number, seconds_between
+from bazaar.functions.timestamps import epoch_seconds_floor, hour_number, seconds_between
 from bazaar.operators.staging import CLICKSTREAM_COLUMNS
 from bazaar.operators.staging_sql import STG_CLICKSTREAM_CTE, STG_USERS_CTE
 
@@ -89,17 +89,27 @@ def inactivity_runs(
     """Add ``_prev_ts``, ``_flag`` and ``_seq`` (running flag count) per group.
 
     ``order`` must sort by ``ts_col`` first (NULL last). Groups may be NULL
-    (all NULL groups form one group). Buckets: the hour of the time; NULL
-    times are bucketed by ``id_col`` blocks, then by load hour.
+    (all NULL groups form one group).
+
+    Buckets are ``gap_seconds`` wide, so no gap inside a timed bucket can
+    exceed ``gap_seconds``: a new session can only start at a bucket's first
+    row. Rows without a time sort last; every one of them after the first
+    follows a row without a time and so starts a session. Hence a bucket's
+    summary is a plain aggregate (first and last time, row count) that Spark
+    combines map-side, and only the rows' own window (previous time, position
+    in the bucket) needs the rows shuffled, once. NULL times are bucketed by
+    blocks of ``id_col`` and then by load hour, so they are split too.
 
     ``carry`` continues groups from rows that are not part of ``df`` but come
     before all of its rows: columns ``_gkey``, ``_gnull`` (see
-    :func:`group_key`), ``_carry0_ts`` (time of the last earlier row) and
+    :func:`with_group_key`), ``_carry0_ts`` (time of the last earlier row) and
     ``_carry0_seq`` (flags counted so far).
     """
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
     ts = F.col(ts_col)
     keyed = with_group_key(df, group_col)
-    b1 = F.when(ts.isNotNull(), hour_number(ts)).otherwise(F.lit(_FAR))
+    b1 = F.when(ts.isNotNull(), F.floor(epoch_seconds_floor(ts) / F.lit(gap_seconds)))
     if id_col is not None:
         ident = F.col(id_col)
         ingest = F.coalesce(hour_number("ingested_at"), F.lit(_NULL_INGEST_HOUR)) if "ingested_at" in df.columns else F.lit(0)
@@ -110,21 +120,17 @@ def inactivity_runs(
         )
     else:
         b2 = F.lit(0).cast("bigint")
-    keyed = keyed.withColumn("_b1", b1.cast("bigint")).withColumn("_b2", b2.cast("bigint"))
+    # keys are provably non-NULL, so the join below infers no NOT NULL filters
+    keyed = keyed.withColumn("_b1", F.coalesce(b1.cast("bigint"), F.lit(_FAR))).withColumn(
+        "_b2", F.coalesce(b2.cast("bigint"), F.lit(_FAR))
+    )
     keys = ["_gkey", "_gnull", "_b1", "_b2"]
 
     w_local = Window.partitionBy(*keys).orderBy(*order)
-    rows = (
-        keyed.withColumn("_lprev", F.lag(ts_col).over(w_local))
-        .withColumn("_rn", F.row_number().over(w_local))
-        .withColumn("_lflag", new_session_flag(F.col("_lprev"), ts, gap_seconds))
-        .withColumn("_nf", F.when(F.col("_rn") == 1, F.lit(0)).otherwise(F.col("_lflag")))
-        .withColumn("_lcum", F.sum("_nf").over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
+    rows = keyed.withColumn("_lprev", F.lag(ts_col).over(w_local)).withColumn("_rn", F.row_number().over(w_local))
 
-    w_bucket = Window.partitionBy("_gkey", "_gnull").orderBy("_b1", "_b2")
-    summary = rows.groupBy(*keys).agg(
-        F.min(ts_col).alias("_first_ts"), F.max(ts_col).alias("_last_ts"), F.sum("_nf").alias("_nflags")
+    summary = keyed.groupBy(*keys).agg(
+        F.min(ts_col).alias("_first_ts"), F.max(ts_col).alias("_last_ts"), F.count(F.lit(1)).alias("_n")
     )
     if carry is not None:
         summary = summary.join(carry.select("_gkey", "_gnull", "_carry0_ts", "_carry0_seq"), ["_gkey", "_gnull"], "left")
@@ -132,32 +138,35 @@ def inactivity_runs(
         summary = summary.withColumn("_carry0_ts", F.lit(None).cast(df.schema[ts_col].dataType)).withColumn(
             "_carry0_seq", F.lit(0).cast("bigint")
         )
+    w_bucket = Window.partitionBy("_gkey", "_gnull").orderBy("_b1", "_b2")
+    untimed = F.col("_first_ts").isNull()
     has_prev = F.lag(F.lit(1)).over(w_bucket).isNotNull()
     summary = (
         summary.withColumn(
             "_carry_ts", F.when(has_prev, F.lag("_last_ts").over(w_bucket)).otherwise(F.col("_carry0_ts"))
         )
         .withColumn("_first_flag", new_session_flag(F.col("_carry_ts"), F.col("_first_ts"), gap_seconds))
+        .withColumn("_inner", F.when(untimed, F.col("_n") - 1).otherwise(F.lit(0)))
         .withColumn(
             "_before",
             F.coalesce(
-                F.sum(F.col("_first_flag") + F.col("_nflags")).over(
-                    w_bucket.rowsBetween(Window.unboundedPreceding, -1)
-                ),
+                F.sum(F.col("_first_flag") + F.col("_inner")).over(w_bucket.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             )
             + F.coalesce(F.col("_carry0_seq"), F.lit(0)),
         )
-        .select(*keys, "_carry_ts", "_first_flag", "_before")
+        .select(*keys, "_carry_ts", "_first_flag", "_before", untimed.alias("_untimed"))
     )
 
     first = F.col("_rn") == 1
     out = rows.join(summary, keys)
+    inner_flag = F.when(F.col("_untimed"), F.lit(1)).otherwise(F.lit(0))
+    inner_count = F.when(F.col("_untimed"), F.col("_rn") - 1).otherwise(F.lit(0))
     return (
         out.withColumn("_prev_ts", F.when(first, F.col("_carry_ts")).otherwise(F.col("_lprev")))
-        .withColumn("_flag", F.when(first, F.col("_first_flag")).otherwise(F.col("_lflag")).cast("int"))
-        .withColumn("_seq", (F.col("_before") + F.col("_first_flag") + F.col("_lcum")).cast("bigint"))
-        .drop(*keys, "_lprev", "_rn", "_lflag", "_nf", "_lcum", "_carry_ts", "_first_flag", "_before")
+        .withColumn("_flag", F.when(first, F.col("_first_flag")).otherwise(inner_flag).cast("int"))
+        .withColumn("_seq", (F.col("_before") + F.col("_first_flag") + inner_count).cast("bigint"))
+        .drop(*keys, "_lprev", "_rn", "_carry_ts", "_first_flag", "_before", "_untimed")
     )
 
 

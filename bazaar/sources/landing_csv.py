@@ -47,12 +47,19 @@ def field_value(raw: Column) -> Column:
     return F.when(quoted, inner).when(raw.isin("", "NULL", "null"), F.lit(None)).otherwise(raw)
 
 
-def _field_ok(value: Column, dtype: T.DataType) -> Column:
+def _type_code(dtype: T.DataType) -> str:
     if isinstance(dtype, T.LongType):
-        return value.isNull() | (value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull())
+        return "i"
     if isinstance(dtype, T.DoubleType):
-        return value.isNull() | value.rlike(_DECIMAL)
-    return F.lit(True)
+        return "d"
+    return "s"
+
+
+def _field_ok(raw: Column, code: Column) -> Column:
+    """Whether one raw field is NULL or a valid value of its column type."""
+    value = field_value(raw)
+    integer = value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
+    return value.isNull() | (code == "s") | ((code == "i") & integer) | ((code == "d") & value.rlike(_DECIMAL))
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -71,17 +78,14 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     text = strip_cr("line")
     df = lines.withColumn("_text", text).withColumn("_raw", raw_fields(F.col("_text")))
-    values = [field_value(F.get(F.col("_raw"), i)) for i in range(len(schema.fields))]
-    df = df.select("*", *[v.alias(f"_v{i}") for i, v in enumerate(values)])
-    ok = F.lit(True)
-    for i, f in enumerate(schema.fields):
-        ok = ok & _field_ok(F.col(f"_v{i}"), f.dataType)
     width = len(schema.fields)
-    reason = (
-        F.when(F.size("_raw") != width, F.lit(REASON_FIELD_COUNT))
-        .when(~ok, F.lit(REASON_CAST))
-    )
-    typed = [_typed(F.col(f"_v{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    codes = F.array(*[F.lit(_type_code(f.dataType)) for f in schema.fields])
+    # one pass over the split array, so a filter on the reason that the
+    # optimizer pushes below this projection splits the line only twice
+    all_ok = F.forall(F.zip_with(F.col("_raw"), codes, _field_ok), lambda ok: ok)
+    reason = F.when(F.size("_raw") != width, F.lit(REASON_FIELD_COUNT)).when(~all_ok, F.lit(REASON_CAST))
+    values = [field_value(F.get(F.col("_raw"), i)) for i in range(width)]
+    typed = [_typed(v, f.dataType).alias(f.name) for v, f in zip(values, schema.fields)]
     return df.select(*lines.columns, "_text", reason.alias("_reason"), *typed)
 
 
