@@ -13,11 +13,18 @@ from bazaar.schemas import RAW_SCHEMAS
 
 
 class RawTables:
-    """Scan raw tables of one data folder by name."""
+    """Scan raw tables of one data folder by name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A scan that yields fewer input partitions than the cluster has task slots
+    (a small table stored in a few row groups) is spread round-robin over the
+    slots, so parsing-heavy staging does not run on a couple of cores. Large
+    tables have far more splits than slots and are read as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spread_small_scans: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.spread_small_scans = spread_small_scans
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -27,6 +34,10 @@ class RawTables:
         schema = RAW_SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if self.spread_small_scans:
+            slots = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < slots:
+                df = df.repartition(slots)
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
