@@ -10,13 +10,15 @@ from bazaar.schemas import CSV_TARGETS
 from bazaar.sources.landing_csv import field_value, raw_fields, strip_cr
 
 
-def infer_column_types(landing: DataFrame) -> DataFrame:
+def infer_column_types(landing: DataFrame, sample_rows: int = 0) -> DataFrame:
     """Per landing folder and header column: the merged type of all its cells.
 
     Header names come from line 1 of the folder's files (BOM removed). Data
     lines with as many fields as the header are profiled; others are skipped.
     Cells are exploded to (folder, position, label bit) and OR-ed per column,
-    so the work is one narrow pass plus a tiny aggregate.
+    so the work is one narrow pass plus a tiny aggregate. ``sample_rows > 0``
+    profiles only the first that many data lines of each file; the default 0
+    scans every row.
     """
     folder = F.lit(None).cast("string")
     for prefix, (target, _) in CSV_TARGETS.items():
@@ -31,7 +33,10 @@ def infer_column_types(landing: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("file_name", "_fields")).alias("_h"))
         .select("table_name", F.col("_h._fields").alias("_header"))
     )
-    data = lines.filter(F.col("line_number") > 1).select("table_name", "_fields")
+    data = lines.filter(F.col("line_number") > 1)
+    if sample_rows > 0:
+        data = data.filter(F.col("line_number") <= sample_rows + 1)
+    data = data.select("table_name", "_fields")
     width = headers.select("table_name", F.size("_header").alias("_width"))
     cells = (
         data.join(F.broadcast(width), "table_name")

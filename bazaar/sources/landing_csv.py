@@ -123,3 +123,23 @@ def target_of(file_name: Column) -> Column:
     for folder, (target, _) in reversed(list(CSV_TARGETS.items())):
         expr = F.when(file_name.startswith(folder), F.lit(target)).otherwise(expr)
     return expr
+
+
+def landed_csv_lines(spark, landing_dir: str) -> DataFrame:
+    """Read every CSV file below ``landing_dir`` as numbered text lines.
+
+    Produces the same ``file_name, line_number, line`` table the loaders take,
+    with ``file_name`` relative to ``landing_dir`` (so ``raw/users/...`` routes
+    to the users table). Files are read whole to number their lines, one file
+    per task, which suits export-sized files.
+    """
+    from bazaar.sources.clickstream_files import qualified_path, relative_path
+
+    files = spark.read.text(landing_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    parts = F.split(F.col("value"), "\n", -1)
+    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    exploded = files.select(
+        relative_path(F.col("_metadata.file_path"), qualified_path(spark, landing_dir)).alias("file_name"),
+        F.posexplode(trimmed).alias("_pos", "line"),
+    )
+    return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")

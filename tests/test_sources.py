@@ -120,7 +120,7 @@ def test_value_types(spark):
 
 def test_column_profile_merges_labels(spark):
     header = ",".join(f.name for f in SHOP_USERS.fields)
-    rows = ["﻿" + header]
+    rows = ["\ufeff" + header]
     base = ["1", "A", "B", "e", "30", "F", "S", "St", "01234", "C", "X", "1.5", "2", "Web", "2024-01-01"]
     rows.append(",".join(base))
     second = list(base)
@@ -160,3 +160,22 @@ def test_export_round_trip(spark, sf_small, scratch):
     loaded = json_raw_load(spark, folder)
     assert loaded.count() == events.count()
     assert loaded.filter(~F.col("metadata_filename").startswith("click-stream-raw/part-")).count() == 0
+
+
+def test_landed_csv_files_read_like_the_lines_table(spark, scratch):
+    from bazaar.sources.landing_csv import landed_csv_lines
+
+    header = ",".join(f.name for f in SHOP_USERS.fields)
+    good = "1,Ana,Lee,a@example.com,30,F,S,1 Main St,01234,Town,Land,1.5,2.5,Web,2024-01-01 10:00:00"
+    folder = os.path.join(scratch, "landing", "raw", "users")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "users 1.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeff" + header + "\r\n" + good + "\r\n" + "x,bad\r\n" + "\r\n")
+    lines = landed_csv_lines(spark, os.path.join(scratch, "landing"))
+    got = sorted((r["file_name"], r["line_number"]) for r in lines.collect())
+    assert got == [("raw/users/users 1.csv", n) for n in (1, 2, 3, 4)]
+    users = load_folder(lines, "raw/users/").collect()
+    assert len(users) == 1 and users[0]["id"] == 1 and users[0]["created_at"] == "2024-01-01 10:00:00"
+    reasons = sorted(r["reason"] for r in rejected_lines(lines).collect())
+    assert reasons == ["field_count", "field_count"]
+    assert infer_column_types(lines, sample_rows=1).filter("column_name = 'age'").first()["inferred_type"] == "integer"
