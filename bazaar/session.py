@@ -31,8 +31,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
-    Uses the session's checkpoint directory. Only when none is configured (a
-    local session) a fresh temporary folder is created and registered.
+    Uses the session's checkpoint directory. Only a local-mode session without
+    one gets a fresh temporary folder; on a cluster a missing setting is an
+    error, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="bazaar-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
