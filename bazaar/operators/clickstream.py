@@ -336,3 +336,39 @@ def customer_journey(summary: DataFrame, users: DataFrame) -> DataFrame:
         "session_start", "session_end", "duration_seconds", "event_count", F.col("first_page").alias("landing_page"),
         "reached_cart", "has_purchase",
     )
+
+
+def session_depth_by_browser(sessionized: DataFrame) -> DataFrame:
+    """Per browser of a session's first row (NULL its own row): sessions, mean
+    events per session, purchasing sessions and purchase rate.
+
+    Sessions are summarised first (one row each, hot sessions combined
+    map-side), then grouped by browser.
+    """
+    s = sessionized.filter(F.col("enhanced_session_id").isNotNull())
+    if "metadata_file_row_number" not in s.columns:
+        s = s.withColumn("metadata_file_row_number", F.lit(None).cast("bigint"))
+    per_session = s.groupBy("enhanced_session_id").agg(
+        F.min_by("browser", event_order_key()).alias("browser"),
+        F.count(F.lit(1)).alias("_events"),
+        F.max(_action("purchase")).alias("_purchase"),
+    )
+    g = per_session.groupBy("browser").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("_events").alias("avg_events_per_session"),
+        F.count(F.when(F.col("_purchase"), True)).alias("purchase_sessions"),
+    )
+    return g.withColumn("purchase_rate_pct", F.col("purchase_sessions") / F.col("sessions") * F.lit(100.0))
+
+
+SESSION_DEPTH_BY_BROWSER_SQL = f"""{_SESSION_BASE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY enhanced_session_id ORDER BY {SESSION_SQL_ORDER}) AS k
+           FROM sessionized WHERE enhanced_session_id IS NOT NULL),
+per_session AS (
+  SELECT enhanced_session_id, max(CASE WHEN k = 1 THEN browser END) AS browser, count(*) AS events,
+         coalesce(bool_or(lower(trim(event_action)) = 'purchase'), false) AS purchased
+  FROM ranked GROUP BY enhanced_session_id)
+SELECT browser, count(*)::BIGINT AS sessions, avg(events) AS avg_events_per_session,
+       count(CASE WHEN purchased THEN 1 END)::BIGINT AS purchase_sessions,
+       count(CASE WHEN purchased THEN 1 END) * 100e0 / count(*) AS purchase_rate_pct
+FROM per_session GROUP BY browser"""

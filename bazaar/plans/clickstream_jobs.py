@@ -78,3 +78,7 @@ def run_approx_fulfilment_quantiles(spark: SparkSession, source_dir: str) -> Dat
 def run_customer_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShopModels(spark, source_dir)
     return clickstream.customer_journey(clickstream.session_summary(m.sessionized_lineage, with_cart=True), m.stg_users)
+
+
+def run_session_depth_by_browser(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clickstream.session_depth_by_browser(ShopModels(spark, source_dir).sessionized_lineage)
