@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.schemas import RAW_SCHEMAS
 
 
+# Raw tables whose rows are text parsed per row (JSON documents, CSV lines).
+PARSED_TEXT_TABLES = frozenset({"raw_clickstream", "landing_csv"})
+
+
 class RawTables:
     """Scan raw tables of one data folder by name.
 
-    A scan that yields fewer input partitions than the cluster has task slots
-    (a small table stored in a few row groups) is spread round-robin over the
-    slots, so parsing-heavy staging does not run on a couple of cores. Large
-    tables have far more splits than slots and are read as they are.
+    A scan of a parsed-text table that yields fewer input partitions than the
+    cluster has task slots (a small table stored in a few row groups) is
+    spread round-robin over the slots, so parsing does not run on a couple of
+    cores. Large tables have far more splits than slots and are read as they
+    are; typed tables are cheap per row and never spread.
     """
 
     def __init__(self, spark: SparkSession, root: str, spread_small_scans: bool = True):
@@ -34,7 +39,7 @@ class RawTables:
         schema = RAW_SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if self.spread_small_scans:
+        if self.spread_small_scans and name in PARSED_TEXT_TABLES:
             slots = self.spark.sparkContext.defaultParallelism
             if df.rdd.getNumPartitions() < slots:
                 df = df.repartition(slots)
