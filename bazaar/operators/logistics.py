@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.geo import EARTH_RADIUS_KM, distance_km
 from bazaar.functions.joins import broadcast_if_small
 from bazaar.functions.money import exact_mean, exact_sum_or_zero, net_margin, shipping_cost
-from bazaar.functions.timestamps import epoch_micros
+from bazaar.functions.timestamps import epoch_micros, month_bucket
 from bazaar.operators.staging_sql import (
     STG_DISTRIBUTION_CENTERS_CTE,
     STG_INVENTORY_ITEMS_CTE,
@@ -38,7 +38,11 @@ def dim_products(products: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def order_logistics_joined(
-    items: DataFrame, inventory: DataFrame, users: DataFrame, centers: DataFrame
+    items: DataFrame,
+    inventory: DataFrame,
+    users: DataFrame,
+    centers: DataFrame,
+    extra_item_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every sold item with its unit's cost, the customer's and the depot's location.
 
@@ -46,19 +50,41 @@ def order_logistics_joined(
     first on the unique unit id; customers follow (a busy customer's items are
     a skewed key that adaptive execution splits); depots are broadcast.
     Repeated customer rows multiply, and identical output rows are legitimate.
+    ``extra_item_columns`` carries further item columns to the end.
     """
     inv = inventory.select("inventory_item_id", F.col("cost").alias("product_cost"), "dc_id")
     usr = users.select("user_id", "user_lat", "user_lng")
     dc = broadcast_if_small(centers.select("dc_id", "dc_lat", "dc_lng", "dc_name"))
     j = (
-        items.select("order_id", "product_id", "sale_price", "inventory_item_id", "user_id")
+        items.select("order_id", "product_id", "sale_price", "inventory_item_id", "user_id", *extra_item_columns)
         .join(inv, "inventory_item_id")
         .join(usr, "user_id")
         .join(dc, "dc_id")
     )
     return j.select(
         "order_id", "product_id", "sale_price", "product_cost", "user_lat", "user_lng", "dc_lat", "dc_lng",
-        "dc_name",
+        "dc_name", *extra_item_columns,
+    )
+
+
+def depot_load_by_month(
+    items: DataFrame, inventory: DataFrame, users: DataFrame, centers: DataFrame, radius_km: float = EARTH_RADIUS_KM
+) -> DataFrame:
+    """Per depot name and calendar month of the item: items shipped, sales,
+    shipping cost, margin and mean distance, for capacity planning.
+
+    Same item-to-depot matching and cost rules as the logistics mart; items
+    without a time are left out.
+    """
+
+    j = order_logistics_joined(items, inventory, users, centers, extra_item_columns=("created_at_ts",))
+    f = fct_logistics_optimization(j.filter(F.col("created_at_ts").isNotNull()), radius_km)
+    return f.groupBy("dc_name", month_bucket("created_at_ts").alias("ship_month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        exact_sum_or_zero("sale_price").alias("total_sale_price"),
+        exact_sum_or_zero("estimated_shipping_cost").alias("total_shipping_cost"),
+        exact_sum_or_zero("net_profit_margin").alias("total_margin"),
+        exact_mean("distance_km").alias("avg_distance_km"),
     )
 
 
@@ -246,3 +272,24 @@ pairs AS (
 ranked AS (SELECT *, {_HAVERSINE} AS distance_km FROM pairs),
 best AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance_km, dc_id) AS k FROM ranked)
 SELECT user_id, dc_id, dc_name, distance_km FROM best WHERE k = 1"""
+
+
+DEPOT_LOAD_BY_MONTH_SQL = f"""WITH {STG_ORDER_ITEMS_CTE}, {STG_INVENTORY_ITEMS_CTE}, {STG_USERS_CTE}, {STG_DISTRIBUTION_CENTERS_CTE},
+j AS (
+  SELECT i.created_at_ts, i.sale_price, v.cost AS product_cost, u.user_lat, u.user_lng, d.dc_lat, d.dc_lng, d.dc_name
+  FROM stg_order_items i JOIN stg_inventory_items v ON i.inventory_item_id = v.inventory_item_id
+  JOIN stg_users u ON i.user_id = u.user_id JOIN stg_distribution_centers d ON v.dc_id = d.dc_id
+  WHERE i.created_at_ts IS NOT NULL),
+hv AS (
+  SELECT *, pow(sin(radians(dc_lat - user_lat) / 2), 2)
+            + cos(radians(user_lat)) * cos(radians(dc_lat)) * pow(sin(radians(dc_lng - user_lng) / 2), 2) AS h
+  FROM j),
+km AS (SELECT * EXCLUDE (h), {_HAVERSINE} AS distance_km FROM hv),
+ship AS (SELECT *, round(2 + distance_km * 0.05e0, 2) AS estimated_shipping_cost FROM km),
+m AS (SELECT *, round(sale_price - product_cost - estimated_shipping_cost, 2) + 0e0 AS net_profit_margin FROM ship)
+SELECT dc_name, date_trunc('month', created_at_ts)::TIMESTAMP AS ship_month, count(*)::BIGINT AS items,
+       coalesce(sum(sale_price::DECIMAL(38,12))::DOUBLE, 0e0) AS total_sale_price,
+       coalesce(sum(estimated_shipping_cost::DECIMAL(38,12))::DOUBLE, 0e0) AS total_shipping_cost,
+       coalesce(sum(net_profit_margin::DECIMAL(38,12))::DOUBLE, 0e0) AS total_margin,
+       avg(distance_km) AS avg_distance_km
+FROM m GROUP BY 1, 2"""

@@ -45,3 +45,8 @@ def run_unmatched_order_items(spark: SparkSession, source_dir: str) -> DataFrame
     return logistics.unmatched_order_items(
         m.stg_order_items, m.stg_inventory_items, m.stg_users, m.stg_distribution_centers
     )
+
+
+def run_depot_load_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShopModels(spark, source_dir)
+    return logistics.depot_load_by_month(m.stg_order_items, m.stg_inventory_items, m.stg_users, m.stg_distribution_centers)
