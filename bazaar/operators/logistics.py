@@ -76,7 +76,6 @@ def depot_load_by_month(
     Same item-to-depot matching and cost rules as the logistics mart; items
     without a time are left out.
     """
-
     j = order_logistics_joined(items, inventory, users, centers, extra_item_columns=("created_at_ts",))
     f = fct_logistics_optimization(j.filter(F.col("created_at_ts").isNotNull()), radius_km)
     return f.groupBy("dc_name", month_bucket("created_at_ts").alias("ship_month")).agg(

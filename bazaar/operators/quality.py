@@ -9,6 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.operators.customers import CUSTOMER_360_SQL
+from bazaar.operators.staging_sql import (
+    STG_DISTRIBUTION_CENTERS_CTE,
+    STG_INVENTORY_ITEMS_CTE,
+    STG_ORDER_ITEMS_CTE,
+    STG_ORDERS_CTE,
+    STG_PRODUCTS_CTE,
+    STG_USERS_CTE,
+)
+
 # Item statuses the accepted-values test allows (compared exactly).
 ACCEPTED_ITEM_STATUSES = ("Shipped", "Complete", "Returned", "Cancelled", "Processing")
 
@@ -163,15 +173,6 @@ def _sql_relationship(child: str, col: str, parent: str, field: str) -> str:
 
 
 def _staged_ctes() -> str:
-    from bazaar.operators.staging_sql import (
-        STG_DISTRIBUTION_CENTERS_CTE,
-        STG_INVENTORY_ITEMS_CTE,
-        STG_ORDER_ITEMS_CTE,
-        STG_ORDERS_CTE,
-        STG_PRODUCTS_CTE,
-        STG_USERS_CTE,
-    )
-
     return ", ".join(
         [STG_USERS_CTE, STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE, STG_PRODUCTS_CTE, STG_INVENTORY_ITEMS_CTE,
          STG_DISTRIBUTION_CENTERS_CTE]
@@ -199,15 +200,7 @@ WHERE item_status IS NOT NULL AND item_status NOT IN ('Shipped', 'Complete', 'Re
 GROUP BY 1"""
 
 
-def _customer_360_sql_body() -> str:
-    from bazaar.operators.customers import CUSTOMER_360_SQL
-
-    return CUSTOMER_360_SQL
-
-
-CHECK_NON_NEGATIVE_REVENUE_SQL = (
-    f"SELECT user_id, lifetime_revenue FROM ({_customer_360_sql_body()}) c WHERE lifetime_revenue < 0"
-)
+CHECK_NON_NEGATIVE_REVENUE_SQL = f"SELECT user_id, lifetime_revenue FROM ({CUSTOMER_360_SQL}) c WHERE lifetime_revenue < 0"
 
 
 def _report_sql() -> str:
@@ -229,7 +222,7 @@ def _report_sql() -> str:
     )
     parts.append(
         "SELECT 'int_customer_orders', 'lifetime_revenue', 'non_negative', (SELECT count(*) FROM ("
-        f"{_customer_360_sql_body()}) c WHERE lifetime_revenue < 0)::BIGINT"
+        f"{CUSTOMER_360_SQL}) c WHERE lifetime_revenue < 0)::BIGINT"
     )
     body = " UNION ALL ".join(parts)
     return (

@@ -8,7 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.json_doc import member, parse_members
-from bazaar.functions.timestamps import hours_before, is_bad_timestamp
+from bazaar.functions.timestamps import duckdb_timestamp, hours_before, is_bad_timestamp
+from bazaar.operators.customers import CUSTOMER_360_SQL, DIM_CUSTOMERS_SQL
+from bazaar.operators.logistics import DIM_PRODUCTS_SQL, FCT_LOGISTICS_OPTIMIZATION_SQL, ORDER_LOGISTICS_JOINED_SQL
+from bazaar.operators.sales import FCT_DAILY_SALES_SQL, FCT_REVENUE_PERFORMANCE_SQL
+from bazaar.operators.sessions import FCT_CLICKSTREAM_SESSIONS_SQL, SESSIONIZE_EVENTS_SQL
+from bazaar.operators.staging_sql import (
+    STG_CLICKSTREAM_CTE,
+    STG_CLICKSTREAM_SQL,
+    STG_DISTRIBUTION_CENTERS_SQL,
+    STG_INVENTORY_ITEMS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+    STG_USERS_SQL,
+)
 
 
 def orders_users_match_count(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -108,9 +122,6 @@ GROUP BY 1"""
 
 
 def _unparseable_sql() -> str:
-    from bazaar.functions.timestamps import duckdb_timestamp
-    from bazaar.operators.staging_sql import STG_CLICKSTREAM_CTE
-
     parts = [
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
         f"count(CASE WHEN {c} IS NOT NULL AND {duckdb_timestamp(c)} IS NULL THEN 1 END)::BIGINT AS bad_values FROM {t}"
@@ -127,20 +138,6 @@ UNPARSEABLE_TIMESTAMPS_SQL = _unparseable_sql()
 
 
 def _model_row_counts_sql() -> str:
-    from bazaar.operators.customers import CUSTOMER_360_SQL, DIM_CUSTOMERS_SQL
-    from bazaar.operators.logistics import DIM_PRODUCTS_SQL, FCT_LOGISTICS_OPTIMIZATION_SQL, ORDER_LOGISTICS_JOINED_SQL
-    from bazaar.operators.sales import FCT_DAILY_SALES_SQL, FCT_REVENUE_PERFORMANCE_SQL
-    from bazaar.operators.sessions import FCT_CLICKSTREAM_SESSIONS_SQL, SESSIONIZE_EVENTS_SQL
-    from bazaar.operators.staging_sql import (
-        STG_CLICKSTREAM_SQL,
-        STG_DISTRIBUTION_CENTERS_SQL,
-        STG_INVENTORY_ITEMS_SQL,
-        STG_ORDER_ITEMS_SQL,
-        STG_ORDERS_SQL,
-        STG_PRODUCTS_SQL,
-        STG_USERS_SQL,
-    )
-
     models = [
         ("raw_clickstream", "SELECT * FROM raw_clickstream"),
         ("stg_users", STG_USERS_SQL), ("stg_orders", STG_ORDERS_SQL), ("stg_order_items", STG_ORDER_ITEMS_SQL),

@@ -12,11 +12,12 @@ unquote), so it runs in whole-stage code generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.schemas import CSV_TARGETS
+from bazaar.sources.clickstream_files import qualified_path, relative_path
 
 # A comma followed by an even number of quotes up to the end of the line lies
 # outside quotes.
@@ -125,7 +126,7 @@ def target_of(file_name: Column) -> Column:
     return expr
 
 
-def landed_csv_lines(spark, landing_dir: str) -> DataFrame:
+def landed_csv_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read every CSV file below ``landing_dir`` as numbered text lines.
 
     Produces the same ``file_name, line_number, line`` table the loaders take,
@@ -133,8 +134,6 @@ def landed_csv_lines(spark, landing_dir: str) -> DataFrame:
     to the users table). Files are read whole to number their lines, one file
     per task, which suits export-sized files.
     """
-    from bazaar.sources.clickstream_files import qualified_path, relative_path
-
     files = spark.read.text(landing_dir, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     parts = F.split(F.col("value"), "\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
