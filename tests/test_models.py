@@ -149,6 +149,7 @@ def test_nearest_depot_tie_goes_to_smaller_id(spark):
 
 
 def test_quality_checks_find_injected_defects(spark):
+    # rows made up for the test with one defect of each kind
     users = staging.stg_users(raw(spark, "shop_users", [
         {"id": 1, "email": "a"}, {"id": 1, "email": "b"}, {"id": 2, "email": None}, {"id": 3, "email": ""},
     ]))

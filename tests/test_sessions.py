@@ -7,6 +7,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bazaar.functions.timestamps import epoch_seconds_floor
+from bazaar.operators.clickstream import user_session_windows
 from bazaar.operators.sessions import (
     SESSIONIZED_COLUMNS,
     event_order,
@@ -16,6 +18,7 @@ from bazaar.operators.sessions import (
     with_group_key,
 )
 from bazaar.operators.staging import stg_users
+from bazaar.plans.graph import ShopModels
 from tests.builders import raw
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -116,6 +119,7 @@ def test_journey_keeps_every_event_and_repeats_for_repeated_customers(spark):
         (3, "99", "s", t, "home", "/", "b", "f", LOAD, 3),
     ]
     ev = sessionize(spark.createDataFrame(data, SCHEMA))
+    # customer rows made up for the test
     users = stg_users(raw(spark, "shop_users", [
         {"id": 7, "first_name": "Ana", "last_name": None, "email": "a@example.com"},
         {"id": 7, "first_name": "Ana", "last_name": "Lee", "email": "a@example.com"},
@@ -127,3 +131,18 @@ def test_journey_keeps_every_event_and_repeats_for_repeated_customers(spark):
     assert len(by_event[1]) == 2 and {r["customer_name"] for r in by_event[1]} == {None, "Ana Lee"}
     assert len(by_event[2]) == 1 and by_event[2][0]["user_id"] is None
     assert len(by_event[3]) == 1 and by_event[3][0]["user_id"] is None
+
+
+def test_visitor_sessions_agree_with_session_window(spark, sf_mid):
+    """Independent check with Spark's session windows on second-truncated times.
+
+    A session window closes when the next event is not strictly before the
+    last event plus the gap, so a gap of 1801 s on whole seconds keeps events
+    exactly 1800 s apart together, as the inactivity rule does.
+    """
+    events = ShopModels(spark, sf_mid).stg_clickstream
+    ours = user_session_windows(events).groupBy("user_id").count()
+    known = events.filter(F.col("event_ts").isNotNull() & (F.col("user_id") != "anonymous"))
+    whole = known.withColumn("_t", F.timestamp_seconds(epoch_seconds_floor("event_ts")))
+    windows = whole.groupBy("user_id", F.session_window("_t", "1801 seconds")).count().groupBy("user_id").count()
+    assert_same_rows(spark_rows(ours), spark_rows(windows))

@@ -7,6 +7,7 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.operators.profiling import infer_column_types
 from bazaar.operators.staging import stg_clickstream
@@ -14,7 +15,7 @@ from bazaar.functions.text import safe_session_key
 from bazaar.functions.value_types import value_type
 from bazaar.schemas import CSV_TARGETS, SHOP_USERS
 from bazaar.sources.clickstream_files import events_json_export, json_raw_load
-from bazaar.sources.landing_csv import load_folder, parse_lines, rejected_lines
+from bazaar.sources.landing_csv import landed_csv_lines, load_folder, parse_lines, rejected_lines
 from bazaar.sources.tables import RawTables
 from tests.builders import raw
 
@@ -29,6 +30,7 @@ def _docs(spark, docs):
 
 
 def test_visitor_ids_and_nan(spark):
+    # documents made up for the test, including truncated and non-object lines
     docs = [
         '{"id": 1, "user_id": 7}', '{"id": 2, "user_id": 7.0}', '{"id": 3, "user_id": "7"}',
         '{"id": 4, "user_id": 12345678.0}', '{"id": 5, "user_id": null, "browser": "x"}',
@@ -50,10 +52,9 @@ def test_visitor_ids_and_nan(spark):
 
 
 def test_csv_dialect_and_rejects(spark):
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("v", T.DoubleType())])
+    # lines made up for the test, dirty ones included on purpose
     lines = ["1,NULL,1.5", "2,null,null", "3,,", '4,"",2', '5,"a,""b""",3', "x,bad,4", "7,short",
              "8,long,1,9", "9,ok,2.5\r", "", '10,"12,50",1', "11,x,1e3", "12, padded ,-.5"]
     df = spark.createDataFrame([("f", i + 2, s) for i, s in enumerate(lines)], "file_name string, line_number long, line string")
@@ -163,8 +164,7 @@ def test_export_round_trip(spark, sf_small, scratch):
 
 
 def test_landed_csv_files_read_like_the_lines_table(spark, scratch):
-    from bazaar.sources.landing_csv import landed_csv_lines
-
+    # a customer file made up for the test
     header = ",".join(f.name for f in SHOP_USERS.fields)
     good = "1,Ana,Lee,a@example.com,30,F,S,1 Main St,01234,Town,Land,1.5,2.5,Web,2024-01-01 10:00:00"
     folder = os.path.join(scratch, "landing", "raw", "users")

@@ -76,6 +76,7 @@ def test_late_event_merges_sessions_incrementally(spark, scratch):
     def rows(batch):
         return [(d, "f%d.json" % batch, i + 1, dt.datetime(2024, 2, 1, batch)) for i, d in enumerate(docs[batch])]
 
+    # events made up for the test; "{broken" is a deliberately truncated line
     docs = {
         0: [_doc(1, "a", "2024-01-01 00:00:00"), _doc(2, "a", "2024-01-01 00:50:00"), _doc(4, "a", "2024-01-03 10:00:00")],
         1: [_doc(3, "a", "2024-01-01 00:25:00"), "{broken"],
