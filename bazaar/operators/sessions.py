@@ -224,7 +224,7 @@ def events_with_customers(events: DataFrame, users: DataFrame) -> DataFrame:
     """
     uid = F.col("user_id")
     maybe_customer = uid.rlike(r"^-?[0-9]+$")
-    spread = F.concat(F.lit("#"), (F.abs(F.xxhash64("event_id", "ingested_at", "page_url")) % _SPREAD).cast("string"))
+    spread = F.concat(F.lit("#"), F.pmod(F.xxhash64("event_id", "ingested_at", "page_url"), F.lit(_SPREAD)).cast("string"))
     e = events.withColumn("_ukey", F.when(maybe_customer, uid).otherwise(spread))
     u = users.select(
         F.col("user_id").cast("string").alias("_ukey"),
