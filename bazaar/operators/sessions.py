@@ -37,7 +37,7 @@ _FAR = 1 << 62  # bucket value placed after every real one
 _NULL_INGEST_HOUR = 1 << 40
 
 
-def event_order(df: DataFrame) -> list[Column]:
+def event_order() -> list[Column]:
     """Row order inside a raw session: time (NULL last), then id and lineage."""
     return [
         F.col("event_ts").asc_nulls_last(),
@@ -187,7 +187,7 @@ def sessionize(
     if "metadata_file_row_number" not in events.columns:
         events = events.withColumn("metadata_file_row_number", F.lit(None).cast("bigint"))
     runs = inactivity_runs(
-        events, "raw_session_id", "event_ts", event_order(events), "event_id", gap_seconds, carry
+        events, "raw_session_id", "event_ts", event_order(), "event_id", gap_seconds, carry
     )
     out = runs.select(
         *CLICKSTREAM_COLUMNS,

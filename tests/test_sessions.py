@@ -37,7 +37,7 @@ def _events(spark, rows):
 
 def brute_force(events, gap=1800):
     """The textbook form: one window per raw session."""
-    w = Window.partitionBy("raw_session_id").orderBy(*event_order(events))
+    w = Window.partitionBy("raw_session_id").orderBy(*event_order())
     prev = events.withColumn("prev_event_ts", F.lag("event_ts").over(w))
     flag = prev.withColumn("is_new_session_flag", new_session_flag(F.col("prev_event_ts"), F.col("event_ts"), gap))
     seq = F.sum("is_new_session_flag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
