@@ -128,16 +128,17 @@ _HEAVY_SCHEMA = T.StructType([T.StructField("page_url", T.StringType()), T.Struc
 
 def _heavy_hitters(error: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
+        partial = []
         total = 0
         for b in batches:
             urls = b["page_url"].dropna()
             total += len(urls)
-            for url, n in urls.value_counts().items():
-                counts[url] = counts.get(url, 0) + int(n)
-        threshold = error * total
-        kept = [(u, n) for u, n in counts.items() if n > threshold]
-        yield pd.DataFrame(kept, columns=["page_url", "n"]).astype({"n": "int64"})
+            partial.append(urls.value_counts())
+        if not partial:
+            return
+        counts = pd.concat(partial).groupby(level=0).sum()
+        kept = counts[counts > error * total]
+        yield pd.DataFrame({"page_url": kept.index.astype(str), "n": kept.to_numpy(dtype="int64")})
 
     return run
 
