@@ -9,6 +9,7 @@ from bazaar.operators import clickstream
 from bazaar.operators.lifetime_value import evaluate, fit_clv_model, training_set
 from bazaar.plans import clickstream_jobs, customer_jobs, load_jobs, logistics_jobs, refresh_jobs, sales_jobs
 from bazaar.plans.graph import ShopModels
+from bazaar.plans.models import rebuild_all_models, rebuild_report
 
 
 def test_approx_daily_visitors_within_five_percent(spark, sf_mid):
@@ -130,3 +131,20 @@ def test_sessionize_never_windows_a_whole_raw_session(spark, sf_mid):
     plan = _plan(ShopModels(spark, sf_mid).int_sessionized_events)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_b1" in line or "_gkey" in line for line in windows)
+
+
+def test_rebuild_skips_dependents_of_a_failed_model(spark, sf_small, scratch):
+    m = ShopModels(spark, sf_small)
+
+    def raw_tables(name):
+        if name == "stock_units":
+            raise FileNotFoundError("stock export missing")
+        return m.table(name)
+
+    run = rebuild_all_models(spark, raw_tables, f"{scratch}/models", view_prefix="t_")
+    assert run.status["stg_inventory_items"] == "failed"
+    assert run.status["int_order_logistics_joined"] == "skipped"
+    assert run.status["fct_logistics_optimization"] == "skipped"
+    assert run.status["fct_daily_sales"] == "ok" and run.status["dim_products"] == "ok"
+    counts = {r["model"]: r["row_count"] for r in rebuild_report(spark, run).collect()}
+    assert counts["fct_logistics_optimization"] is None and counts["fct_daily_sales"] > 0
