@@ -1,7 +1,7 @@
 """Predicting a customer's next-year revenue from purchase history.
 
 The learned successor of the rule-based segments: recency, frequency, monetary
-value and tenure as of a reference time are the features, and the label is the
+value and tenure as of a cutoff time are the features, and the label is the
 revenue of the following horizon. The model is fitted on histories that end
 one horizon before the last purchase (so the label is observed), then applied
 to histories up to the last purchase. Features are aggregates per customer and

@@ -74,7 +74,7 @@ def test_csv_dialect_and_rejects(spark):
 
 
 def _python_parse(line, width):
-    """Reference reading of one line with Python's csv module."""
+    """Independent reading of one line with Python's csv module."""
     text = line[:-1] if line.endswith("\r") else line
     if text == "":
         return None
