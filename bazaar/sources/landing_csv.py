@@ -102,6 +102,21 @@ def load_folder(landing: DataFrame, folder: str) -> DataFrame:
     return parsed.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
 
 
+def load_with_rejects(landing: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejected lines (with reason) of one landing folder.
+
+    The lines are parsed once and checkpointed, so the two results share one
+    parse and neither recomputes it.
+    """
+    _, schema = CSV_TARGETS[folder]
+    parsed = parse_lines(data_lines(landing, folder), schema).checkpoint()
+    good = parsed.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
+    bad = parsed.filter(F.col("_reason").isNotNull()).select(
+        "file_name", "line_number", F.col("_text").alias("line"), F.col("_reason").alias("reason")
+    )
+    return good, bad
+
+
 def rejected_lines(landing: DataFrame) -> DataFrame:
     """Every data line of the three folders that does not load, with its reason."""
     parts = []

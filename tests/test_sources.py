@@ -15,7 +15,7 @@ from bazaar.functions.text import safe_session_key
 from bazaar.functions.value_types import value_type
 from bazaar.schemas import CSV_TARGETS, SHOP_USERS
 from bazaar.sources.clickstream_files import events_json_export, json_raw_load
-from bazaar.sources.landing_csv import landed_csv_lines, load_folder, parse_lines, rejected_lines
+from bazaar.sources.landing_csv import landed_csv_lines, load_folder, load_with_rejects, parse_lines, rejected_lines
 from bazaar.sources.tables import RawTables
 from tests.builders import raw
 
@@ -179,3 +179,11 @@ def test_landed_csv_files_read_like_the_lines_table(spark, scratch):
     reasons = sorted(r["reason"] for r in rejected_lines(lines).collect())
     assert reasons == ["field_count", "field_count"]
     assert infer_column_types(lines, sample_rows=1).filter("column_name = 'age'").first()["inferred_type"] == "integer"
+
+
+def test_load_with_rejects_splits_one_parse(spark, sf_small):
+    landing = RawTables(spark, sf_small).read("landing_csv")
+    good, bad = load_with_rejects(landing, "raw/orders/")
+    assert good.count() == load_folder(landing, "raw/orders/").count()
+    expected = rejected_lines(landing).filter(F.col("file_name").startswith("raw/orders/"))
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, expected.collect()))
