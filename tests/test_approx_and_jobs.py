@@ -148,3 +148,20 @@ def test_rebuild_skips_dependents_of_a_failed_model(spark, sf_small, scratch):
     assert run.status["fct_daily_sales"] == "ok" and run.status["dim_products"] == "ok"
     counts = {r["model"]: r["row_count"] for r in rebuild_report(spark, run).collect()}
     assert counts["fct_logistics_optimization"] is None and counts["fct_daily_sales"] > 0
+
+
+def test_customer_journey_matches_a_direct_join(spark, sf_small):
+    m = ShopModels(spark, sf_small)
+    journey = clickstream_jobs.run_customer_journey(spark, sf_small)
+    summary = {r["enhanced_session_id"]: r for r in clickstream.session_summary(m.sessionized_lineage).collect()}
+    customers_by_id = {}
+    for u in m.stg_users.collect():
+        customers_by_id.setdefault(str(u["user_id"]), []).append(u)
+    expected = []
+    for sid, s in summary.items():
+        for u in customers_by_id.get(s["user_id"], []):
+            name = None if u["first_name"] is None or u["last_name"] is None else f"{u['first_name']} {u['last_name']}"
+            expected.append((u["user_id"], name, sid, s["event_count"], s["has_purchase"]))
+    got = [(r["user_id"], r["customer_name"], r["enhanced_session_id"], r["event_count"], r["has_purchase"])
+           for r in journey.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)

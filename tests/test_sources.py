@@ -187,3 +187,18 @@ def test_load_with_rejects_splits_one_parse(spark, sf_small):
     assert good.count() == load_folder(landing, "raw/orders/").count()
     expected = rejected_lines(landing).filter(F.col("file_name").startswith("raw/orders/"))
     assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_export_writes_null_for_nan_and_keys_blank_sessions(spark):
+    # events made up for the test
+    events = raw(spark, "web_events", [
+        {"id": 41, "user_id": float("nan"), "session_id": "  ", "created_at": "2024-01-01 00:00:00", "uri": "/"},
+        {"id": 42, "user_id": 7.0, "session_id": "s ß/1", "city": "Zürich"},
+    ])
+    out = {r["file_key"]: json.loads(r["body"]) for r in events_json_export(events).collect()}
+    assert set(out) == {"click-stream-raw/unknown_41_41.json", "click-stream-raw/s_ß_1_42.json"}
+    assert out["click-stream-raw/unknown_41_41.json"]["user_id"] is None
+    assert out["click-stream-raw/unknown_41_41.json"]["session_id"] == "  "
+    second = out["click-stream-raw/s_ß_1_42.json"]
+    assert second["user_id"] == 7.0 and second["city"] == "Zürich" and second["browser"] is None
+    assert len(second) == 13

@@ -92,3 +92,18 @@ def test_late_event_merges_sessions_incrementally(spark, scratch):
     assert tables.sessions().count() == 5
     ids = sorted(r[0] for r in tables.sessions().select("enhanced_session_id").collect() if r[0])
     assert ids == ["a-1", "a-1", "a-1", "a-2"]
+
+
+def test_continuous_trigger_keeps_tables_current(spark, scratch, sf_small):
+    raw = spark.read.parquet(os.path.join(sf_small, "raw_clickstream.parquet"))
+    arrivals = os.path.join(scratch, "arrivals")
+    raw.coalesce(2).write.parquet(arrivals)
+    source = spark.readStream.schema(RAW_CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(arrivals)
+    root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    q = stream_sessions(spark, source, root, ckpt, available_now=False, partition_unit="month")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    tables = SessionTables(spark, root, partition_unit="month")
+    assert_same_rows(spark_rows(tables.sessions()), spark_rows(sessionize(stg_clickstream(raw, keep_row_number=True))))
