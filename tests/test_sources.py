@@ -202,3 +202,24 @@ def test_export_writes_null_for_nan_and_keys_blank_sessions(spark):
     second = out["click-stream-raw/s_ß_1_42.json"]
     assert second["user_id"] == 7.0 and second["city"] == "Zürich" and second["browser"] is None
     assert len(second) == 13
+
+
+def test_landed_csv_lines_number_lines_across_file_splits(spark, scratch):
+    # a large made-up export split into many small file splits
+    folder = os.path.join(scratch, "landing", "raw", "orders")
+    os.makedirs(folder)
+    lines = ["order_id,user_id,status,gender,created_at,returned_at,shipped_at,delivered_at,num_of_item"]
+    lines += [f"{i},{i % 7},Complete,F,2024-01-01 10:00:00,,,,{1 + i % 4}" for i in range(1, 20001)]
+    with open(os.path.join(folder, "orders.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        got = landed_csv_lines(spark, os.path.join(scratch, "landing"))
+        rows = got.select("line_number", "line").collect()
+        splits = spark.read.text(folder).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 1
+    assert len(rows) == len(lines)
+    assert all(lines[r["line_number"] - 1] == r["line"] for r in rows)
