@@ -12,12 +12,12 @@ unquote), so it runs in whole-stage code generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.schemas import CSV_TARGETS
-from bazaar.sources.clickstream_files import qualified_path, relative_path
+from bazaar.sources.clickstream_files import numbered_lines
 
 # A comma followed by an even number of quotes up to the end of the line lies
 # outside quotes.
@@ -146,25 +146,11 @@ def landed_csv_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Produces the same ``file_name, line_number, line`` table the loaders take,
     with ``file_name`` relative to ``landing_dir`` (so ``raw/users/...`` routes
-    to the users table). Files are read splittably: a line belongs to the file
-    split it starts in, and its number is its position inside the split (the
-    row ids Spark assigns are consecutive within a task) plus the lines of the
-    file's earlier splits, from a small per-split count. Large exports are
-    therefore read by many tasks and the lines are never shuffled.
+    to the users table). Files are read splittably (see
+    :func:`bazaar.sources.clickstream_files.numbered_lines`).
     """
-    text = spark.read.option("lineSep", "\n").text(landing_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    splits = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(splits.select("_path", "_block", "_first", "_before"), ["_path", "_block"])
-    return numbered.select(
-        relative_path(F.col("_path"), qualified_path(spark, landing_dir)).alias("file_name"),
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_number"),
-        "line",
+    lines = numbered_lines(spark, landing_dir, "*.csv")
+    return lines.select(
+        F.col("metadata_filename").alias("file_name"), F.col("metadata_file_row_number").alias("line_number"),
+        F.col("text").alias("line"),
     )
