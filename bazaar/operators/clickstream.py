@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -127,18 +128,27 @@ _HEAVY_SCHEMA = T.StructType([T.StructField("page_url", T.StringType()), T.Struc
 
 
 def _heavy_hitters(error: float):
+    """Per-task Misra-Gries summary with at most ``ceil(1 / error)`` counters.
+
+    Each Arrow batch's url counts are added to the summary; whenever more than
+    ``k`` urls are held, the ``(k+1)``-th largest count is subtracted from all
+    and non-positive counters are dropped. Every kept count undercounts its url
+    by at most ``n / (k + 1) <= error * n`` for the task's ``n`` rows, and a
+    task holds at most ``k`` counters plus one batch's distinct urls.
+    """
+    k = math.ceil(1 / error)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = []
-        total = 0
+        summary = pd.Series(dtype="int64")
         for b in batches:
-            urls = b["page_url"].dropna()
-            total += len(urls)
-            partial.append(urls.value_counts())
-        if not partial:
-            return
-        counts = pd.concat(partial).groupby(level=0).sum()
-        kept = counts[counts > error * total]
-        yield pd.DataFrame({"page_url": kept.index.astype(str), "n": kept.to_numpy(dtype="int64")})
+            counts = b["page_url"].dropna().value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if len(summary):
+            yield pd.DataFrame({"page_url": summary.index.astype(str), "n": summary.to_numpy(dtype="int64")})
 
     return run
 
@@ -146,16 +156,15 @@ def _heavy_hitters(error: float):
 def approx_top_pages(events: DataFrame, k: int = 20, error: float = 0.001) -> DataFrame:
     """Top ``k`` urls with view counts within ``error * N`` of the truth.
 
-    Each task counts its own rows and forwards only urls above ``error`` times
-    its row count (a mergeable frequent-items summary); dropped counts add up
-    to at most ``error * N``. Only these summaries are shuffled, never every
-    distinct url, so the shuffle stays bounded by ``tasks / error`` rows.
+    Each task keeps a Misra-Gries summary of bounded size (see
+    :func:`_heavy_hitters`); summaries are summed per url across tasks, so an
+    estimate never exceeds the true count and falls short by at most
+    ``error * N``. Only the summaries are shuffled, at most ``1 / error`` rows
+    per task, never every distinct url.
     """
     urls = events.select("page_url")
     summaries = urls.mapInPandas(_heavy_hitters(error), _HEAVY_SCHEMA)
-    merged = summaries.groupBy("page_url").agg(
-        F.sum("n").alias("approx_views")
-    )
+    merged = summaries.groupBy("page_url").agg(F.sum("n").alias("approx_views"))
     top = merged.orderBy(F.col("approx_views").desc(), F.col("page_url").asc()).limit(k)
     ranked = top.withColumn("view_rank", F.row_number().over(_rank_window("approx_views")).cast("int"))
     return ranked.select("view_rank", "page_url", "approx_views")

@@ -165,3 +165,16 @@ def test_customer_journey_matches_a_direct_join(spark, sf_small):
     got = [(r["user_id"], r["customer_name"], r["enhanced_session_id"], r["event_count"], r["has_purchase"])
            for r in journey.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_heavy_hitter_summary_stays_small_and_within_bound(spark):
+    # a made-up click log: two hot urls and a long tail of one-off urls
+    rows = [("/hot",)] * 3000 + [("/warm",)] * 800 + [(f"/tail/{i}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "page_url string").repartition(3)
+    e = 0.01
+    got = {r["page_url"]: r["approx_views"] for r in clickstream.approx_top_pages(df, 5, e).collect()}
+    n = len(rows)
+    assert abs(got["/hot"] - 3000) <= e * n and abs(got["/warm"] - 800) <= e * n
+    assert got["/hot"] <= 3000 and got["/warm"] <= 800
+    per_task = df.mapInPandas(clickstream._heavy_hitters(e), "page_url string, n long")
+    assert per_task.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= math.ceil(1 / e)
