@@ -4,11 +4,10 @@ table with failure counts and pass/fail."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.frames import union_all
 from bazaar.operators.customers import CUSTOMER_360_SQL
 from bazaar.operators.staging_sql import (
     STG_DISTRIBUTION_CENTERS_CTE,
@@ -97,7 +96,7 @@ _KEY_OF = dict(MODEL_KEYS)
 
 def unique_keys_report(models: dict[str, DataFrame]) -> DataFrame:
     """Uniqueness test on every staged model's key, all models in one table."""
-    return reduce(DataFrame.unionByName, [check_unique(models[m], k, m) for m, k in MODEL_KEYS])
+    return union_all(*[check_unique(models[m], k, m) for m, k in MODEL_KEYS])
 
 
 def not_null_report(models: dict[str, DataFrame]) -> DataFrame:
@@ -108,16 +107,13 @@ def not_null_report(models: dict[str, DataFrame]) -> DataFrame:
         ("stg_inventory_items", "inventory_item_id"), ("stg_inventory_items", "product_id"),
         ("stg_distribution_centers", "dc_id"),
     ]
-    return reduce(
-        DataFrame.unionByName, [check_not_null(models[m], c, m, _KEY_OF[m]) for m, c in ordered]
-    )
+    return union_all(*[check_not_null(models[m], c, m, _KEY_OF[m]) for m, c in ordered])
 
 
 def relationships_report(models: dict[str, DataFrame]) -> DataFrame:
     """All declared referential tests in one table."""
-    return reduce(
-        DataFrame.unionByName,
-        [check_relationships(models[c], col, models[p], f, c, _KEY_OF[c]) for c, col, p, f in RELATIONSHIPS],
+    return union_all(
+        *[check_relationships(models[c], col, models[p], f, c, _KEY_OF[c]) for c, col, p, f in RELATIONSHIPS]
     )
 
 
@@ -143,7 +139,7 @@ def quality_report(models: dict[str, DataFrame], customers: DataFrame) -> DataFr
     parts.append(
         _count(check_non_negative_revenue(customers), "int_customer_orders", "lifetime_revenue", "non_negative")
     )
-    report = reduce(DataFrame.unionByName, parts)
+    report = union_all(*parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 

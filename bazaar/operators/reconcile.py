@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.frames import union_all
 from bazaar.functions.json_doc import member, parse_members
 from bazaar.functions.timestamps import duckdb_timestamp, hours_before, is_bad_timestamp
 from bazaar.operators.customers import CUSTOMER_360_SQL, DIM_CUSTOMERS_SQL
@@ -63,7 +62,7 @@ def load_history(raw: DataFrame, as_of: Column | None = None, hours: int = 1) ->
 def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
     """One row per model with its row count, to reconcile layers."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("model"), "n") for name, df in models.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(*parts)
 
 
 # Raw timestamp columns checked before staging, per table.
@@ -104,7 +103,7 @@ def unparseable_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
     created = member(doc, "created_at")
     raw = tables["raw_clickstream"].agg(F.count(F.when(is_bad_timestamp(created), True)).alias("bad_values"))
     parts.append(raw.select(F.lit("raw_clickstream").alias("table_name"), F.lit("created_at").alias("column_name"), "bad_values"))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(*parts)
 
 
 ORDERS_USERS_MATCH_COUNT_SQL = """SELECT count(*)::BIGINT AS n FROM shop_orders o JOIN shop_users u ON o.user_id = u.id"""

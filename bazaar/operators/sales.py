@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.functions.frames import preview
 from bazaar.functions.money import exact_sum_or_zero, net_revenue, return_rate_pct
 from bazaar.functions.timestamps import day_bucket, month_bucket
 from bazaar.operators.customers import EXCLUDED_STATUSES, revenue_items
@@ -78,7 +79,7 @@ def newest_first(df: DataFrame, date_col: str) -> DataFrame:
 
 def latest_days(daily: DataFrame, date_col: str, n: int = 30) -> DataFrame:
     """The ``n`` newest non-NULL days of a daily mart (a top-n report)."""
-    return daily.filter(F.col(date_col).isNotNull()).orderBy(F.col(date_col).desc()).limit(n)
+    return preview(daily.filter(F.col(date_col).isNotNull()), n, [F.col(date_col).desc()])
 
 
 def monthly_revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:

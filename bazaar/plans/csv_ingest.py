@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.frames import union_all
 from bazaar.schemas import CSV_TARGETS
 from bazaar.sources.landing_csv import data_lines, parse_lines, target_of
 
@@ -80,9 +81,7 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
                 F.count(F.when(F.col("_reason").isNotNull(), True)).alias("rejected_rows"),
             )
         )
-    per_file = counts[0]
-    for c in counts[1:]:
-        per_file = per_file.unionByName(c)
+    per_file = union_all(*counts)
     # files holding only a header have no data lines but still count as loaded
     new_ledger = (
         new_files.join(per_file, "file_name", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.frames import union_all
 from bazaar.operators import customers, logistics, sales, sessions, staging
 from bazaar.sources.tables import materialize_table, materialize_view
 
@@ -140,7 +141,4 @@ def rebuild_report(spark: SparkSession, run: ModelRun) -> DataFrame:
             n = spark.createDataFrame([(None,)], "row_count bigint")
         parts.append(n.select(F.lit(spec.name).alias("model"), F.lit(spec.materialization).alias("materialization"),
                               "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)

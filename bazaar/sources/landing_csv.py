@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.frames import union_all
 from bazaar.schemas import CSV_TARGETS
 from bazaar.sources.clickstream_files import numbered_lines
 
@@ -127,10 +128,7 @@ def rejected_lines(landing: DataFrame) -> DataFrame:
                 "file_name", "line_number", F.col("_text").alias("line"), F.col("_reason").alias("reason")
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def target_of(file_name: Column) -> Column:
