@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bazaar.operators import clickstream
 from bazaar.operators.lifetime_value import evaluate, fit_clv_model, training_set
 from bazaar.plans import clickstream_jobs, customer_jobs, load_jobs, logistics_jobs, refresh_jobs, sales_jobs
+from bazaar.operators.quality import quality_report
 from bazaar.plans.graph import ShopModels
+from bazaar.sources.landing_csv import load_folder
 from bazaar.plans.models import rebuild_all_models, rebuild_report
 
 
@@ -178,3 +180,22 @@ def test_heavy_hitter_summary_stays_small_and_within_bound(spark):
     assert got["/hot"] <= 3000 and got["/warm"] <= 800
     per_task = df.mapInPandas(clickstream._heavy_hitters(e), "page_url string, n long")
     assert per_task.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= math.ceil(1 / e)
+
+
+def test_daily_refresh_reports_on_the_appended_tables(spark, sf_small):
+    base = ShopModels(spark, sf_small)
+    landing = base.table("landing_csv")
+    appended = {
+        "shop_users": base.table("shop_users").unionByName(load_folder(landing, "raw/users/")),
+        "shop_orders": base.table("shop_orders").unionByName(load_folder(landing, "raw/orders/")),
+        "order_lines": base.table("order_lines").unionByName(load_folder(landing, "raw/order_items/")),
+    }
+    m = ShopModels(spark, sf_small, overrides=appended)
+    staged = {
+        "stg_users": m.stg_users, "stg_orders": m.stg_orders, "stg_order_items": m.stg_order_items,
+        "stg_products": m.stg_products, "stg_inventory_items": m.stg_inventory_items,
+        "stg_distribution_centers": m.stg_distribution_centers,
+    }
+    expected = sorted(tuple(r) for r in quality_report(staged, m.customer_360).collect())
+    got = sorted(tuple(r) for r in refresh_jobs.run_daily_batch_refresh(spark, sf_small).collect())
+    assert got == expected
