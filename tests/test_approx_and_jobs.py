@@ -10,7 +10,8 @@ from bazaar.operators.lifetime_value import evaluate, fit_clv_model, training_se
 from bazaar.plans import clickstream_jobs, customer_jobs, load_jobs, logistics_jobs, refresh_jobs, sales_jobs
 from bazaar.operators.quality import quality_report
 from bazaar.plans.graph import ShopModels
-from bazaar.sources.landing_csv import load_folder
+from bazaar.plans.csv_ingest import appended_rows, ingest_csv_drop
+from bazaar.sources.landing_csv import load_folder, rejected_lines
 from bazaar.plans.models import rebuild_all_models, rebuild_report
 
 
@@ -199,3 +200,21 @@ def test_daily_refresh_reports_on_the_appended_tables(spark, sf_small):
     expected = sorted(tuple(r) for r in quality_report(staged, m.customer_360).collect())
     got = sorted(tuple(r) for r in refresh_jobs.run_daily_batch_refresh(spark, sf_small).collect())
     assert got == expected
+
+
+def test_csv_ingest_appends_loaded_rows_and_quarantines_rejects(spark, sf_small, scratch):
+    landing = ShopModels(spark, sf_small).table("landing_csv")
+    state = f"{scratch}/csv"
+    ledger = {r["file_name"]: r for r in ingest_csv_drop(spark, landing, state).collect()}
+    for folder, target in (("raw/users/", "shop_users"), ("raw/orders/", "shop_orders"), ("raw/order_items/", "order_lines")):
+        rows = appended_rows(spark, state, target)
+        expected = load_folder(landing, folder)
+        assert sorted(map(tuple, rows.select(*expected.columns).collect()), key=str) == sorted(
+            map(tuple, expected.collect()), key=str
+        )
+        assert sum(r["loaded_rows"] for f, r in ledger.items() if f.startswith(folder)) == expected.count()
+    quarantine = spark.read.parquet(f"{state}/quarantine").select("file_name", "line_number", "line", "reason")
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, rejected_lines(landing).collect()))
+    again = {r["file_name"]: tuple(r) for r in ingest_csv_drop(spark, landing, state).collect()}
+    assert again == {f: tuple(r) for f, r in ledger.items()}
+    assert appended_rows(spark, state, "shop_users").count() == load_folder(landing, "raw/users/").count()
