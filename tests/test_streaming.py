@@ -107,3 +107,16 @@ def test_continuous_trigger_keeps_tables_current(spark, scratch, sf_small):
         q.stop()
     tables = SessionTables(spark, root, partition_unit="month")
     assert_same_rows(spark_rows(tables.sessions()), spark_rows(sessionize(stg_clickstream(raw, keep_row_number=True))))
+
+
+def test_staging_a_stream_equals_staging_the_table(spark, scratch, sf_small):
+    raw = spark.read.parquet(os.path.join(sf_small, "raw_clickstream.parquet"))
+    folder = os.path.join(scratch, "arrivals")
+    raw.write.parquet(folder)
+    staged = stg_clickstream(spark.readStream.schema(RAW_CLICKSTREAM).parquet(folder))
+    q = staged.writeStream.format("parquet").option("path", os.path.join(scratch, "out")).option(
+        "checkpointLocation", os.path.join(scratch, "ckpt")
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(scratch, "out"))
+    assert_same_rows(spark_rows(streamed), spark_rows(stg_clickstream(raw)))
