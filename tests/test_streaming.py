@@ -120,3 +120,9 @@ def test_staging_a_stream_equals_staging_the_table(spark, scratch, sf_small):
     q.awaitTermination()
     streamed = spark.read.parquet(os.path.join(scratch, "out"))
     assert_same_rows(spark_rows(streamed), spark_rows(stg_clickstream(raw)))
+
+
+def test_tables_read_empty_before_the_first_batch(spark, scratch):
+    tables = SessionTables(spark, os.path.join(scratch, "nothing-yet"), daily=True)
+    assert tables.sessions().count() == 0 and tables.sessions().columns[-1] == "enhanced_session_id"
+    assert tables.daily_activity().count() == 0
