@@ -64,9 +64,9 @@ def test_stream_sessions_equal_batch_after_every_batch(spark, scratch, sf_small)
         part.coalesce(1).write.mode("append").parquet(arrivals)
     source = spark.readStream.schema(RAW_CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(arrivals)
     root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
-    stream_sessions(spark, source, root, ckpt, daily=True, partition_unit="month").awaitTermination()
-    stream_sessions(spark, source, root, ckpt, daily=True, partition_unit="month").awaitTermination()
-    tables = SessionTables(spark, root, daily=True, partition_unit="month")
+    stream_sessions(spark, source, root, ckpt, daily=True, partition_unit="month", buckets=4).awaitTermination()
+    stream_sessions(spark, source, root, ckpt, daily=True, partition_unit="month", buckets=4).awaitTermination()
+    tables = SessionTables(spark, root, daily=True, partition_unit="month", buckets=4)
     batch = sessionize(stg_clickstream(raw, keep_row_number=True))
     assert_same_rows(spark_rows(tables.sessions()), spark_rows(batch))
     assert_same_rows(spark_rows(tables.daily_activity()), spark_rows(daily_active_visitors(batch)))
