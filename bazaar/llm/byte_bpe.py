@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words that a Python worker remembers; a cache size, without effect on results.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: No token reaches over a space into the word before it, so texts may be cut there.
 WORD_START = re.compile(r" (?=\S)")
 
