@@ -68,7 +68,7 @@ def sainte_lague(parties: DataFrame, votes: str, seats: str, within: list[str],
     that. Only the few quotients around that number are ranked.
     """
     group = Window.partitionBy(*within)
-    share = F.col("_votes") / F.sum("_votes").over(group)
+    share = F.try_divide("_votes", F.sum("_votes").over(group))
     near = parties.withColumn("_votes", F.col(votes).cast("double")).withColumn("_share", F.coalesce(share, F.lit(0.0)))
     slack = F.ceil(F.count("*").over(group) * F.col("_share") / 2) + 2
     near = near.withColumn("_slack", slack).withColumn("_sure", F.greatest(F.lit(0).cast("long"), F.floor(F.col(seats) * F.col("_share") + 0.5) - F.col("_slack")))
