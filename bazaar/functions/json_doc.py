@@ -4,7 +4,7 @@ Documents come from a pandas export, so numbers may be floats (``123.0``) and
 missing values may be a bare ``NaN``, which is not valid JSON. Parsing every
 member as text with ``from_json`` survives that: a bare ``NaN`` member comes
 back as the text ``"NaN"`` (quotes included) while the other members stay
-intact. Lines that are not a JSON object give NULL in every member.
+intact. Lines that are not exactly one JSON object give NULL in every member.
 """
 
 from __future__ import annotations
@@ -21,13 +21,22 @@ EVENT_MEMBERS = [
     "state", "postal_code", "browser", "traffic_source", "uri", "event_type",
 ]
 
-_NUMBER = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_WHOLE = r"^(-?\d+)(\.0*)?$"
+_END = "end of document"
 
 
 def parse_members(doc: Column | str, members: list[str]) -> Column:
-    """Parse a document once into a struct of text members."""
-    schema = T.StructType([T.StructField(m, T.StringType(), True) for m in members])
-    return F.from_json(as_col(doc), schema, {"mode": "PERMISSIVE"})
+    """Parse a document once into a struct of text members.
+
+    The parser ignores what follows a complete value. So the line is read as the
+    first element of an array whose second one marks the end: only if both are
+    found is the line one object, without text or another object after it.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(m, T.StringType(), True) for m in [*members, _END]]))
+    text = F.concat(F.lit("["), as_col(doc), F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    only = lambda found: F.when((F.size(found) == 2) & (F.element_at(found, -1)[_END] == "1"), found[0])
+    return F.transform(F.array(parsed), only)[0]  # within the lambda, the parsed line is a value and not parsed again
 
 
 def member(parsed: Column, name: str) -> Column:
@@ -37,14 +46,9 @@ def member(parsed: Column, name: str) -> Column:
 
 
 def whole_number_text(text: Column | str) -> Column:
-    """Decimal digits of a whole number written as ``123``, ``123.0`` or ``1.23E2``.
-
-    NULL when the text is not a number or not whole.
-    """
+    """Decimal digits of a whole number written as ``123`` or ``123.0``; NULL for other text."""
     t = as_col(text)
-    dec = t.try_cast("decimal(38,6)")
-    whole = t.rlike(_NUMBER) & dec.isNotNull() & (dec == F.floor(dec))
-    return F.when(whole, dec.cast("decimal(38,0)").cast("string"))
+    return F.when(t.rlike(_WHOLE), F.regexp_extract(t, _WHOLE, 1).try_cast("decimal(38,0)").cast("string"))
 
 
 def visitor_id(text: Column | str) -> Column:

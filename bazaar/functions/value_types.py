@@ -17,6 +17,9 @@ from bazaar.functions._col import as_col
 # Tokens read as a missing value (compared after trimming, any case).
 NULL_TOKENS = ("", "null", "none", "na", "n/a", "nan")
 
+# All characters that Unicode counts as white space, and the four ASCII separators.
+WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
 LABEL_BITS = {"boolean": 1, "integer": 2, "float": 4, "date": 8, "datetime": 16, "string": 32}
 
 _DIGITS = r"\d+(?:_\d+)*"
@@ -24,7 +27,7 @@ _INTEGER = rf"^[+-]?{_DIGITS}$"
 _FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 _INFINITY = r"(?i)^[+-]?(?:inf|infinity)$"
 
-# Date and time parts as the format codes of the original profiler accept them.
+# Date and time parts: years have four digits, other parts one or two.
 _Y = r"(\d{4})"
 _MO = r"(1[0-2]|0[1-9]|[1-9])"
 _D = r"(3[01]|[12]\d|0[1-9]|[1-9])"
@@ -68,7 +71,7 @@ def _is_date(t: Column) -> Column:
 
 def value_type(text: Column | str) -> Column:
     """The type label of one cell (``'null'`` for a missing value)."""
-    t = F.trim(as_col(text))
+    t = F.trim(as_col(text), F.lit(WHITE_SPACE))
     low = F.lower(t)
     return (
         F.when(t.isNull() | low.isin(*NULL_TOKENS), F.lit("null"))

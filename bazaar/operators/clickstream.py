@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,14 +128,15 @@ def _rank_window(count_col: str):
 _HEAVY_SCHEMA = T.StructType([T.StructField("page_url", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def _heavy_hitters(error: float):
-    """Per-task Misra-Gries summary with at most ``ceil(1 / error)`` counters.
+def _heavy_hitters(error: float, least: int):
+    """Per-task Misra-Gries summary with at most ``ceil(1 / error) + least`` counters.
 
     Each Arrow batch's url counts are added to the summary; whenever more than
     ``k`` urls are held, the ``(k+1)``-th largest count is subtracted from all
-    and non-positive counters are dropped. Every kept count undercounts its url
+    and non-positive counters are dropped, but for the ``least`` largest, which stay
+    with a count of 0 at worst. Every kept count undercounts its url
     by at most ``n / (k + 1) <= error * n`` for the task's ``n`` rows, and a
-    task holds at most ``k`` counters plus one batch's distinct urls.
+    task holds at most ``k + least`` counters plus one batch's distinct urls.
     """
     k = math.ceil(1 / error)
 
@@ -143,10 +145,10 @@ def _heavy_hitters(error: float):
         for b in batches:
             counts = b["page_url"].dropna().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
+            if len(summary) > k + least:
+                summary = summary.sort_index().sort_values(ascending=False, kind="stable")
+                lowered = (summary - summary.iloc[k]).clip(lower=0)
+                summary = lowered[(lowered > 0) | (np.arange(len(lowered)) < least)]
         if len(summary):
             yield pd.DataFrame({"page_url": summary.index.astype(str), "n": summary.to_numpy(dtype="int64")})
 
@@ -163,7 +165,7 @@ def approx_top_pages(events: DataFrame, k: int = 20, error: float = 0.001) -> Da
     per task, never every distinct url.
     """
     urls = events.select("page_url")
-    summaries = urls.mapInPandas(_heavy_hitters(error), _HEAVY_SCHEMA)
+    summaries = urls.mapInPandas(_heavy_hitters(error, k), _HEAVY_SCHEMA)
     merged = summaries.groupBy("page_url").agg(F.sum("n").alias("approx_views"))
     top = merged.orderBy(F.col("approx_views").desc(), F.col("page_url").asc()).limit(k)
     ranked = top.withColumn("view_rank", F.row_number().over(_rank_window("approx_views")).cast("int"))

@@ -8,7 +8,10 @@ costs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.geo import EARTH_RADIUS_KM, distance_km
@@ -23,9 +26,8 @@ from bazaar.operators.staging_sql import (
     STG_USERS_CTE,
 )
 
-# Largest depot table for which the nearest-depot search ships the depot list
-# to every task as one array value.
-NEAREST_DEPOT_MAX = 10_000
+#: Depots per grid cell at the start of a nearest-depot search; a matter of speed only.
+DEPOTS_PER_CELL = 16
 
 
 def dim_products(products: DataFrame, centers: DataFrame) -> DataFrame:
@@ -111,37 +113,41 @@ def margin_by_depot(logistics: DataFrame) -> DataFrame:
     )
 
 
-def nearest_depot_per_user(users: DataFrame, centers: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """The nearest located depot for every located customer row.
+def _grid_cell(lat: str, lng: str, edge: float) -> list[Column]:
+    """The cube of a grid with cells ``edge`` wide, in units of the sphere's radius, that holds a place."""
+    up, around = F.radians(lat), F.radians(lng)
+    return [F.floor(x / edge) for x in (F.cos(up) * F.cos(around), F.cos(up) * F.sin(around), F.sin(up))]
 
-    The depot table is small and fixed by the data model; its located rows are
-    gathered once into a single array value (a scalar subquery, checked
-    against ``NEAREST_DEPOT_MAX``), and each customer row picks its minimum with
-    a higher-order function. No pair table is materialised. Ties go to the
-    smaller ``dc_id``.
-    """
-    located = centers.filter(F.col("dc_lat").isNotNull() & F.col("dc_lng").isNotNull())
-    n = located.limit(NEAREST_DEPOT_MAX + 1).count()
-    if n > NEAREST_DEPOT_MAX:
-        raise ValueError(f"nearest-depot search supports at most {NEAREST_DEPOT_MAX} depots, found more")
-    depot_list = located.select(
-        F.collect_list(F.struct("dc_id", "dc_name", "dc_lat", "dc_lng")).alias("depots")
-    ).scalar()
-    u = users.filter(F.col("user_lat").isNotNull() & F.col("user_lng").isNotNull()).select(
-        "user_id", "user_lat", "user_lng"
-    )
 
-    def candidate(d):
-        km = distance_km(F.col("user_lng"), F.col("user_lat"), d["dc_lng"], d["dc_lat"], radius_km)
-        return F.struct(km.alias("distance_km"), d["dc_id"].alias("dc_id"), d["dc_name"].alias("dc_name"))
+def nearest_depot_per_user(users: DataFrame, centers: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """The nearest located depot for every located customer row; ties go to the smaller ``dc_id``.
 
-    best = F.array_min(F.transform(F.col("_depots"), candidate))
-    return (
-        u.withColumn("_depots", depot_list)
-        .withColumn("_best", best)
-        .filter(F.col("_best").isNotNull())
-        .select("user_id", "_best.dc_id", "_best.dc_name", "_best.distance_km")
-    )
+    Places are put on a grid through the globe. A customer's cell and the cells
+    around it hold every depot within one cell width, so a depot found that near is
+    the nearest one. Places with none so near are searched again with cells four
+    times as wide, until the cells span the globe. The first width leaves a few
+    depots per cell, so a few depots take one step and many take few pairs.
+    """
+    depots = centers.filter(F.col("dc_lat").isNotNull() & F.col("dc_lng").isNotNull())
+    customers = users.filter(F.col("user_lat").isNotNull() & F.col("user_lng").isNotNull()).select("user_id", "user_lat", "user_lng")
+    place = ["user_lat", "user_lng"]
+    left, found = customers.select(*place).distinct(), None
+    edge = math.sqrt(4 * math.pi * DEPOTS_PER_CELL / max(1, depots.count()))
+    km = distance_km("user_lng", "user_lat", "dc_lng", "dc_lat", radius_km)
+    while True:
+        around = F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip("xyz", steps)]) for steps in itertools.product((-1, 0, 1), repeat=3)])
+        reach = depots.select("*", F.explode(around).alias("step"), F.array(*_grid_cell("dc_lat", "dc_lng", edge)).alias("own"))
+        reach = reach.select("dc_id", "dc_name", "dc_lat", "dc_lng", *[(F.col("own")[i] + F.col("step")[axis]).alias(axis) for i, axis in enumerate("xyz")])
+        cells = left.select(*place, *[cell.alias(axis) for axis, cell in zip("xyz", _grid_cell(*place, edge))])
+        nearest = cells.join(reach, ["x", "y", "z"]).groupBy(*place).agg(F.min(F.struct(km.alias("distance_km"), "dc_id", "dc_name")).alias("best"))
+        if edge >= 2:
+            found = nearest if found is None else found.unionByName(nearest)
+            return customers.join(found, place).select("user_id", "best.dc_id", "best.dc_name", "best.distance_km")
+        straight = 2 * F.sin(F.col("best.distance_km") / (2 * radius_km))
+        sure = nearest.filter(straight < edge * (1 - 1e-9)).checkpoint()
+        found = sure if found is None else found.unionByName(sure)
+        left = left.join(sure, place, "left_anti").checkpoint()
+        edge *= 4
 
 
 def stock_turnover(inventory: DataFrame) -> DataFrame:

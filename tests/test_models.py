@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from bazaar.operators import customers, logistics, sales, staging
@@ -176,3 +177,23 @@ def test_quality_checks_find_injected_defects(spark):
     assert report[("stg_order_items", "item_status", "accepted_values")] == (2, "fail")
     assert report[("int_customer_orders", "lifetime_revenue", "non_negative")] == (2, "fail")
     assert report[("stg_products", "dc_id", "relationships")] == (0, "pass")
+
+
+def test_nearest_of_many_depots(spark):
+    draw = np.random.default_rng(4)
+    depots = [(i, f"d{i}", float(a), float(b)) for i, (a, b) in enumerate(zip(draw.uniform(20, 60, 20_000), draw.uniform(-120, 40, 20_000)))]
+    depots += [(30_000, "copy", *depots[7][2:]), (30_001, "nowhere", None, 5.0)]
+    users = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(draw.uniform(-90, 90, 60), draw.uniform(-180, 180, 60)))]
+    users += [(1, *users[1][1:]), (70, *depots[7][2:]), (71, None, 1.0), (72, 90.0, 0.0), (73, 0.0, 180.0)]
+    got = logistics.nearest_depot_per_user(
+        spark.createDataFrame(users, "user_id long, user_lat double, user_lng double"),
+        spark.createDataFrame(depots, "dc_id long, dc_name string, dc_lat double, dc_lng double")).collect()
+    at = np.radians([d[2:] for d in depots[:-1]])
+    expected = []
+    for user_id, *place in users:
+        if None not in place:
+            lat, lng = np.radians(place)
+            h = np.sin((at[:, 0] - lat) / 2) ** 2 + np.cos(lat) * np.cos(at[:, 0]) * np.sin((at[:, 1] - lng) / 2) ** 2
+            best = int(h.argmin())
+            expected.append((user_id, depots[best][0], round(2 * 6371.0 * math.asin(math.sqrt(h[best])), 6)))
+    assert sorted((r.user_id, r.dc_id, round(r.distance_km, 6)) for r in got) == sorted(expected)
