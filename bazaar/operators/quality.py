@@ -117,30 +117,52 @@ def relationships_report(models: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def quality_report(models: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
+def _key_tests(models: dict[str, DataFrame], model: str) -> DataFrame:
+    """Unique, not-null and referential tests on a model's key, from one grouping by it.
+
+    The rows of other models that refer to the key are grouped along with the
+    model's own: a key with references but no own row is missing.
+    """
+    key = _KEY_OF[model]
+    extra = [c for m, c in EXTRA_NOT_NULL if m == model]
+    children = [(c, col) for c, col, parent, _ in RELATIONSHIPS if parent == model and c in models]
+    flags = ["_own", *[f"_null_{i}" for i in range(len(extra))], *[f"_from_{i}" for i in range(len(children))]]
+
+    def rows(df: DataFrame, col: str, **counted) -> DataFrame:
+        return df.select(F.col(col).alias("_key"), *[counted.get(flag, F.lit(0)).cast("long").alias(flag) for flag in flags])
+
+    own = rows(models[model], key, _own=F.lit(1), **{f"_null_{i}": F.col(c).isNull() for i, c in enumerate(extra)})
+    references = [rows(models[c], col, **{f"_from_{i}": F.lit(1)}) for i, (c, col) in enumerate(children)]
+    keys = union_all(own, *references).groupBy("_key").agg(*[F.sum(flag).alias(flag) for flag in flags])
+    known = F.col("_key").isNotNull()
+    failures = [
+        (model, key, "unique", F.count(F.when(known & (F.col("_own") > 1), 1))),
+        (model, key, "not_null", F.sum(F.when(~known, F.col("_own")))),
+        *[(model, c, "not_null", F.sum(f"_null_{i}")) for i, c in enumerate(extra)],
+        *[(c, col, "relationships", F.sum(F.when(known & (F.col("_own") == 0), F.col(f"_from_{i}")))) for i, (c, col) in enumerate(children)],
+    ]
+    tests = keys.agg(F.array(*[
+        F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(check).alias("check_name"), F.coalesce(n, F.lit(0)).cast("long").alias("failures"))
+        for m, c, check, n in failures]).alias("tests"))
+    return tests.select(F.explode("tests").alias("test")).select("test.*")
+
+
+def quality_report(models: dict[str, DataFrame], customers: DataFrame | None) -> DataFrame:
     """All twenty declared tests with failure counts and pass/fail.
 
     Failures count distinct duplicated values for ``unique``, distinct bad
     values for ``accepted_values`` and failing rows otherwise. Every test runs
-    whatever the others find: each is one small aggregate of the union.
+    whatever the others find. Tests of models that are not given are left out.
     """
-    parts = []
-    for m, k in MODEL_KEYS:
-        parts.append(_count(check_unique(models[m], k, m), m, k, "unique"))
-        parts.append(_count(check_not_null(models[m], k, m, k), m, k, "not_null"))
-    for m, c in EXTRA_NOT_NULL:
-        parts.append(_count(check_not_null(models[m], c, m, _KEY_OF[m]), m, c, "not_null"))
-    for c, col, p, f in RELATIONSHIPS:
-        parts.append(_count(check_relationships(models[c], col, models[p], f, c, _KEY_OF[c]), c, col, "relationships"))
-    parts.append(
-        _count(check_accepted_values(models["stg_order_items"], "item_status"), "stg_order_items", "item_status",
-               "accepted_values")
-    )
-    parts.append(
-        _count(check_non_negative_revenue(customers), "int_customer_orders", "lifetime_revenue", "non_negative")
-    )
-    report = union_all(*parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    parts = [_key_tests(models, m) for m, _ in MODEL_KEYS if m in models]
+    if "stg_order_items" in models:
+        bad = check_accepted_values(models["stg_order_items"], "item_status")
+        parts.append(_count(bad, "stg_order_items", "item_status", "accepted_values"))
+    if customers is not None:
+        parts.append(_count(check_non_negative_revenue(customers), "int_customer_orders", "lifetime_revenue", "non_negative"))
+    if not parts:
+        raise ValueError("no model to test")
+    return union_all(*parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def _count(violations: DataFrame, model: str, column: str, check: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Rebuilding every model from the raw tables, in dependency order.
 
 Views are published as temporary views and recomputed when read; tables are
-written as Parquet (replacing the previous contents) and published as views
-over the stored files, so later models read the stored result. A model whose
+written as new Parquet versions and published as views over the stored files, so later models read the stored result. A model whose
 build fails is reported, and every model that depends on it is skipped.
 """
 
@@ -84,14 +83,25 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+class ModelsFailed(RuntimeError):
+    """Some models of a rebuild could not be built; the message names them and the causes."""
+
+
 class ModelRun:
-    """Outcome of one rebuild: published models and per-model status."""
+    """Outcome of one rebuild: built models, with internal columns, and per-model status."""
 
     def __init__(self) -> None:
         self.published: dict[str, DataFrame] = {}
         self.status: dict[str, str] = {}
         self.errors: dict[str, str] = {}
 
+    def check(self) -> None:
+        """Raise an error if any model failed."""
+        if self.errors:
+            skipped = [name for name, status in self.status.items() if status == "skipped"]
+            causes = "\n".join(f"{name}: {cause}" for name, cause in self.errors.items())
+            raise ModelsFailed(f"models failed:\n{causes}\nskipped for that: {', '.join(skipped) or 'none'}")
+
     def public(self, name: str) -> DataFrame:
         df = self.published[name]
         cols = _PUBLIC_COLUMNS.get(name)
@@ -120,7 +130,8 @@ def rebuild_all_models(
             df = spec.build(*args)
             if spec.materialization == "table":
                 df = materialize_table(df, f"{warehouse_dir}/{spec.name}")
-            run.published[spec.name] = materialize_view(df, f"{view_prefix}{spec.name}")
+            run.published[spec.name] = df
+            materialize_view(run.public(spec.name), f"{view_prefix}{spec.name}")
             run.status[spec.name] = "ok"
         except Exception as exc:  # a failing model must not stop unrelated ones
             run.status[spec.name] = "failed"

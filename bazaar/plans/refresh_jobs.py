@@ -22,6 +22,7 @@ from bazaar.streaming.ingest import stream_backfill
 def run_rebuild_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShopModels(spark, source_dir)
     run = rebuild_all_models(spark, m.table, output_path(spark, source_dir, "models"))
+    run.check()
     return rebuild_report(spark, run)
 
 
@@ -50,14 +51,9 @@ def run_model_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _tests_over(run: ModelRun) -> DataFrame:
-    staged = {
-        name: run.public(name)
-        for name in [
-            "stg_users", "stg_orders", "stg_order_items", "stg_products", "stg_inventory_items",
-            "stg_distribution_centers",
-        ]
-    }
-    return quality.quality_report(staged, run.public("int_customer_orders"))
+    """All data tests of the models that were built."""
+    built = {name: run.public(name) for name, status in run.status.items() if status == "ok"}
+    return quality.quality_report({name: built[name] for name, _ in quality.MODEL_KEYS if name in built}, built.get("int_customer_orders"))
 
 
 def daily_batch_refresh(spark: SparkSession, base: ShopModels, state_dir: str) -> DataFrame:
@@ -66,7 +62,8 @@ def daily_batch_refresh(spark: SparkSession, base: ShopModels, state_dir: str) -
     Loaded rows are appended to the raw users, orders and order lines (kept as
     appended partitions next to the base tables), rejected lines are
     quarantined, files loaded before are skipped. The test report is stored
-    and returned.
+    and returned. If a model fails, the others are still built and tested and the
+    report is stored, but the job then ends with an error that names the causes.
     """
     ingest_csv_drop(spark, base.table("landing_csv"), f"{state_dir}/csv")
 
@@ -79,8 +76,9 @@ def daily_batch_refresh(spark: SparkSession, base: ShopModels, state_dir: str) -
         return df
 
     run = rebuild_all_models(spark, raw_table, f"{state_dir}/models")
-    report = _tests_over(run)
-    return materialize_table(report, f"{state_dir}/test_report")
+    report = materialize_table(_tests_over(run), f"{state_dir}/test_report")
+    run.check()
+    return report
 
 
 def run_daily_batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 A raw layer is a folder holding one Parquet dataset per table
 (``<root>/<name>.parquet``). Models are published either as views (recomputed
-on read) or as Parquet tables replaced wholly on every run.
+on read) or as Parquet tables with a new version for every run.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.schemas import RAW_SCHEMAS
@@ -57,18 +60,31 @@ def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the written table.
+    """Write ``df`` as the new version of the table at ``path`` and return it as written.
 
-    Reading the table back cuts the lineage, so later models start from the
-    stored files instead of recomputing their inputs.
+    Each version has a folder of its own below ``path``. It counts once Spark has
+    marked it complete, so a failed or running write leaves the version before it in
+    place. :func:`current_table` reads the newest complete one. Reading the table back
+    cuts the lineage, so later models start from the stored files.
     """
-    writer = df.write.mode("overwrite")
+    path = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`materialize_table`."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    versions = sorted(status.getPath().getParent().toString() for status in found)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return spark.read.parquet(versions[-1])
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` for other models and ad-hoc SQL."""
     df.createOrReplaceTempView(name)
