@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words that a Python worker remembers; a cache size, without effect on results.
-REMEMBERED = 200_000
+REMEMBERED = 60_000
 #: No token reaches over a space into the word before it, so texts may be cut there.
 WORD_START = re.compile(r" (?=\S)")
 
@@ -121,8 +121,18 @@ def word_codes(model: str) -> WordCodes:
     return WordCodes(model)
 
 
-def _lists(flat: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat))
+def _encode(texts: pa.Array, codes: WordCodes) -> pa.Array:
+    """Token ids of each text; a few texts are in work at a time."""
+    parts = []
+    for at in range(0, len(texts), 500):
+        found = [codes.text_ids(text.as_py()) for text in texts[at:at + 500]]
+        ends = np.cumsum([0, *[len(code) // 4 for code in found]])
+        parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32))))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _decode(lists: pa.Array, table: list[bytes]) -> pa.Array:
+    return pa.array((b"".join(map(table.__getitem__, one.values.to_numpy())) for one in lists), pa.binary())
 
 
 class ByteBpe:
@@ -142,10 +152,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids_of(texts: pa.Array) -> pa.Array:
-            codes = word_codes(model.value)
-            found = [codes.text_ids(text.as_py()) for text in texts]
-            ends = np.cumsum([len(code) // 4 for code in found], dtype=np.int64)
-            return _lists(np.frombuffer(b"".join(found), np.int32), ends)
+            return _encode(texts, word_codes(model.value))
 
         # Not deterministic on paper: Spark would run it anew for each use of its result.
         return ids_of.asNondeterministic()(text)
@@ -160,11 +167,21 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def bytes_of(lists: pa.Array) -> pa.Array:
-            table = tokens.value
-            return pa.array([b"".join(map(table.__getitem__, (one.values or pa.array([], pa.int32())).to_numpy())) for one in lists], pa.binary())
+            return _decode(lists, tokens.value)
 
         return bytes_of(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``struct<ids, decoded>``: both of the above in one pass, with one Python worker per task."""
+        model, tokens = self._model, self._tokens
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encode(texts, word_codes(model.value))
+            return pa.StructArray.from_arrays([ids, _decode(ids, tokens.value)], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
     def offsets(self, text: Column, ids: Column) -> Column:
         """Per token its start and end in the text, in characters, end exclusive.
 
@@ -191,13 +208,12 @@ class ByteBpe:
 def round_trip_digests(spark: SparkSession, docs: DataFrame, rank_path: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
     bpe = ByteBpe(spark, rank_path)
-    encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("bytes"))
-    return decoded.select(
+    tokenized = docs.select("doc_id", bpe.round_trip(F.col("text")).alias("both"))
+    return tokenized.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -29,7 +29,7 @@ ITERATIONS = 8
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Numbers that a task holds at a time, in the bytes of a batch times the languages; no effect on results.
-SLICE = 1 << 22
+SLICE = 1 << 20
 RESULT = "struct<lang_pred:string,score:double,parts:map<string,double>>"
 
 

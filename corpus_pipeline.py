@@ -53,9 +53,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text")).alias("ids"))
-    exact = bpe.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("decodes"))
+    tokenized = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text")).alias("both"))
+    exact = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return tokenized.select("doc_id", "lang", "source", "both.ids", F.size("both.ids").cast("long").alias("n_tokens"), exact.alias("decodes"))
 
 
 STAGES = [
