@@ -5,7 +5,8 @@ State lives in three places under ``state_dir``:
 * ``appended/<table>``: loaded rows, partitioned by source file. Writing a
   file's partition with dynamic overwrite makes a repeated load of the same
   file replace, not duplicate, its rows, even after a crash mid-run.
-* ``quarantine``: rejected lines with their reason, partitioned the same way.
+* ``quarantine``: rejected lines with their reason, partitioned the same way. All
+  lines of a file in an unknown folder are rejected.
 * ``ledger``: one row per loaded file with its counts, written last. Files in
   the ledger are skipped on later runs.
 """
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.frames import union_all
 from bazaar.schemas import CSV_TARGETS
-from bazaar.sources.landing_csv import data_lines, parse_lines, target_of
+from bazaar.sources.landing_csv import data_lines, landed_csv_lines, parse_lines, strip_cr, target_of
 
 LEDGER_COLUMNS = ["file_name", "target_table", "data_lines", "loaded_rows", "rejected_rows"]
 
 # Raw table that each CSV target appends to.
-RAW_TABLE_OF_TARGET = {"users": "shop_users", "orders": "shop_orders", "order_items": "order_lines"}
+RAW_TABLE_OF_TARGET = {
+    "users": "shop_users", "orders": "shop_orders", "order_items": "order_lines", "distribution_centers": "depots",
+    "products": "catalog_products", "inventory_items": "stock_units", "events": "web_events",
+}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,12 +57,24 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
     per source file, and the ledger row of a file is added only after both.
     """
     ledger = read_ledger(spark, state_dir)
-    files = landing.select("file_name").distinct().filter(target_of(F.col("file_name")).isNotNull())
+    files = landing.select("file_name").distinct()
     new_files = files if ledger is None else files.join(ledger.select("file_name"), "file_name", "left_anti")
     todo = landing.join(new_files, "file_name", "left_semi")
-
-    counts = []
+    arrived = {row[0] for row in new_files.select(target_of(F.col("file_name"))).distinct().collect()}
+
+    def quarantine(lines: DataFrame) -> None:
+        lines.select("file_name", "line_number", "line", "reason", F.col("file_name").alias("source_file")).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(f"{state_dir}/quarantine")
+
+    counts = [todo.limit(0).select("file_name", *[F.lit(0).cast("bigint").alias(c) for c in LEDGER_COLUMNS[2:]])]
+    if None in arrived:
+        unknown = todo.filter(target_of(F.col("file_name")).isNull() & (F.col("line_number") > 1))
+        quarantine(unknown.withColumn("line", strip_cr("line")).withColumn("reason", F.lit("unknown_folder")))
+        lines = F.count(F.lit(1))
+        counts.append(unknown.groupBy("file_name").agg(lines.alias("data_lines"), F.lit(0).cast("bigint").alias("loaded_rows"), lines.alias("rejected_rows")))
     for folder, (target, schema) in CSV_TARGETS.items():
+        if target not in arrived:
+            continue
         parsed = parse_lines(data_lines(todo, folder), schema).withColumn("source_file", F.col("file_name"))
         parsed = parsed.checkpoint()
         (
@@ -67,13 +83,8 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file").parquet(f"{state_dir}/appended/{target}")
         )
-        (
-            parsed.filter(F.col("_reason").isNotNull())
-            .select("file_name", "line_number", F.col("_text").alias("line"), F.col("_reason").alias("reason"),
-                    "source_file")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file").parquet(f"{state_dir}/quarantine")
-        )
+        rejects = parsed.filter(F.col("_reason").isNotNull())
+        quarantine(rejects.select("file_name", "line_number", F.col("_text").alias("line"), F.col("_reason").alias("reason")))
         counts.append(
             parsed.groupBy("file_name").agg(
                 F.count(F.lit(1)).alias("data_lines"),
@@ -92,3 +103,8 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
     )
     new_ledger.write.mode("append").parquet(f"{state_dir}/ledger")
     return spark.read.parquet(f"{state_dir}/ledger").select(*LEDGER_COLUMNS)
+
+
+def ingest_csv_files(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Load the CSV files below ``landing_dir`` that were not loaded before; return the ledger."""
+    return ingest_csv_drop(spark, landed_csv_lines(spark, landing_dir), state_dir)

@@ -74,4 +74,8 @@ CSV_TARGETS: dict[str, tuple[str, T.StructType]] = {
     "raw/users/": ("users", SHOP_USERS),
     "raw/orders/": ("orders", SHOP_ORDERS),
     "raw/order_items/": ("order_items", ORDER_LINES),
+    "raw/distribution_centers/": ("distribution_centers", DEPOTS),
+    "raw/products/": ("products", CATALOG_PRODUCTS),
+    "raw/inventory_items/": ("inventory_items", STOCK_UNITS),
+    "raw/events/": ("events", WEB_EVENTS),
 }

@@ -1,13 +1,15 @@
 """Parsing landed CSV files that arrive as a table of text lines.
 
-Dialect: comma-separated; a field may be enclosed in double quotes, inside
-which commas are literal and ``""`` stands for one quote. An unquoted empty
+Dialect: comma-separated; a field that begins with a double quote is enclosed up
+to the next single one, and inside commas are literal and ``""`` stands for one
+quote. Any other quote is ordinary text, and so is text after the closing one. A
+quote that is never closed encloses the rest of the line. An unquoted empty
 field or an unquoted ``NULL``/``null`` is NULL, while a quoted empty field is
 an empty string. Nothing is trimmed. Columns are matched by position; line 1
 of each file is its header.
 
-Parsing is a narrow per-row expression (split on commas outside quotes, then
-unquote), so it runs in whole-stage code generation with no shuffle.
+Parsing is one expression per row, with no shuffle. Its patterns read a line once
+from left to right and never step back, so long lines cost no more per character.
 """
 
 from __future__ import annotations
@@ -16,14 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions.frames import union_all
 from bazaar.schemas import CSV_TARGETS
 from bazaar.sources.clickstream_files import numbered_lines
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside quotes.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'(?s)^"(.*)"$'
+_ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',({_ENCLOSED}(?:"[^,]*+|$)|[^,]*+)'
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -39,14 +39,13 @@ def strip_cr(line: Column | str) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """Array of raw (still quoted) fields of a line."""
-    return F.split(text, _SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def field_value(raw: Column) -> Column:
     """Unquote one raw field; unquoted empty, NULL or null is NULL."""
-    quoted = raw.rlike(_QUOTED)
-    inner = F.regexp_replace(F.regexp_extract(raw, _QUOTED, 1), '""', '"')
-    return F.when(quoted, inner).when(raw.isin("", "NULL", "null"), F.lit(None)).otherwise(raw)
+    inner = F.replace(F.regexp_extract(raw, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, _QUOTED, 2))).when(raw.isin("", "NULL", "null"), F.lit(None)).otherwise(raw)
 
 
 def _type_code(dtype: T.DataType) -> str:
@@ -64,6 +63,18 @@ def _field_ok(raw: Column, code: Column) -> Column:
     return value.isNull() | (code == "s") | ((code == "i") & integer) | ((code == "d") & value.rlike(_DECIMAL))
 
 
+def _type_codes(schema: T.StructType) -> Column:
+    return F.array(*[F.lit(_type_code(f.dataType)) for f in schema.fields])
+
+
+def _reason(raw: Column, codes: Column) -> Column:
+    """Why a line with these fields does not load; NULL if it does."""
+    # one pass over the fields, so a filter on the reason that the optimizer
+    # pushes below a projection splits the line only twice
+    all_ok = F.forall(F.zip_with(raw, codes, _field_ok), lambda ok: ok)
+    return F.when(F.size(raw) != F.size(codes), F.lit(REASON_FIELD_COUNT)).when(~all_ok, F.lit(REASON_CAST))
+
+
 def _typed(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.DoubleType)):
         return value.try_cast(dtype)
@@ -81,11 +92,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     text = strip_cr("line")
     df = lines.withColumn("_text", text).withColumn("_raw", raw_fields(F.col("_text")))
     width = len(schema.fields)
-    codes = F.array(*[F.lit(_type_code(f.dataType)) for f in schema.fields])
-    # one pass over the split array, so a filter on the reason that the
-    # optimizer pushes below this projection splits the line only twice
-    all_ok = F.forall(F.zip_with(F.col("_raw"), codes, _field_ok), lambda ok: ok)
-    reason = F.when(F.size("_raw") != width, F.lit(REASON_FIELD_COUNT)).when(~all_ok, F.lit(REASON_CAST))
+    reason = _reason(F.col("_raw"), _type_codes(schema))
     values = [field_value(F.get(F.col("_raw"), i)) for i in range(width)]
     typed = [_typed(v, f.dataType).alias(f.name) for v, f in zip(values, schema.fields)]
     return df.select(*lines.columns, "_text", reason.alias("_reason"), *typed)
@@ -119,16 +126,16 @@ def load_with_rejects(landing: DataFrame, folder: str) -> tuple[DataFrame, DataF
 
 
 def rejected_lines(landing: DataFrame) -> DataFrame:
-    """Every data line of the three folders that does not load, with its reason."""
-    parts = []
+    """Every data line of the known folders that does not load, with its reason.
+
+    One pass: each line is checked against the column types of its folder.
+    """
+    codes = F.lit(None).cast("array<string>")
     for folder, (_, schema) in CSV_TARGETS.items():
-        parsed = parse_lines(data_lines(landing, folder), schema)
-        parts.append(
-            parsed.filter(F.col("_reason").isNotNull()).select(
-                "file_name", "line_number", F.col("_text").alias("line"), F.col("_reason").alias("reason")
-            )
-        )
-    return union_all(*parts)
+        codes = F.when(F.col("file_name").startswith(folder), _type_codes(schema)).otherwise(codes)
+    lines = landing.filter(F.col("line_number") > 1).withColumn("_codes", codes).filter(F.col("_codes").isNotNull())
+    checked = lines.withColumn("line", strip_cr("line")).withColumn("reason", _reason(raw_fields(F.col("line")), F.col("_codes")))
+    return checked.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
 
 
 def target_of(file_name: Column) -> Column:

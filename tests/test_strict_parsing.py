@@ -1,11 +1,16 @@
 """Lines and cells that only look like what they should be; all are made up."""
 
+import csv
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from bazaar.functions.json_doc import integer_member, member, parse_members, visitor_id
 from bazaar.functions.value_types import value_type
 from bazaar.operators.clickstream import approx_top_pages
+from bazaar.plans.csv_ingest import appended_rows, ingest_csv_files
+from bazaar.sources.landing_csv import field_value, raw_fields
 
 
 def _one_column(spark, texts):
@@ -36,3 +41,38 @@ def test_top_pages_are_full_without_frequent_urls(spark, partitions):
     events = spark.range(5000).select(F.concat(F.lit("/p"), "id").alias("page_url")).repartition(partitions)
     rows = approx_top_pages(events).collect()
     assert len(rows) == 20 and all(0 <= r.approx_views <= 1 for r in rows)
+
+
+def test_csv_fields_equal_the_csv_module(spark):
+    lines = ['1,2,Complete,5" F,x', 'a,"b,c",d', '"a""b","",', '"a"b"c,d', 'x"y"z,"q"', '"open,to the end', ',,', '""""', '"a"",b",c', "", "NULL,\"NULL\",null", "é,\"日,本\"",
+             ",".join(['"f,""x"""'] * 10_000), '"' + '""' * 20_000 + '"']
+    got = _one_column(spark, lines).select(F.transform(raw_fields(F.col("t")), field_value)).collect()
+    for line, row in zip(lines, got):
+        expected = next(csv.reader([line]), []) or [""]
+        raw = [None if value in ("", "NULL", "null") and not quoted else value for value, quoted in zip(expected, _quoted(line, len(expected)))]
+        assert row[0] == raw
+
+
+def _quoted(line, n):
+    """Whether each field is enclosed; only asked for short lines with simple fields."""
+    return [part.startswith('"') for part in line.split(",")] if line.count(",") == n - 1 else [True] * n
+
+
+def test_files_of_all_tables_load_and_unknown_ones_are_listed(spark, scratch):
+    files = {
+        "raw/products/p.csv": ["id,cost,category,name,brand,retail_price,department,sku,distribution_center_id", '1,2.5,Jeans,"Slim, 32"" leg",B,9,Men,S,3', "x,1,,,,,,,"],
+        "raw/distribution_centers/d.csv": ["id,name,latitude,longitude", "1,Depot 5\" F,1.5,2"],
+        "raw/returns/r.csv": ["id", "1", "2"],
+    }
+    for name, lines in files.items():
+        path = pathlib.Path(scratch, "landing", name)
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(lines) + "\n")
+    for _ in range(2):  # the second run finds nothing new
+        ledger = ingest_csv_files(spark, f"{scratch}/landing", f"{scratch}/state").collect()
+        assert sorted(map(tuple, ledger)) == [
+            ("raw/distribution_centers/d.csv", "distribution_centers", 1, 1, 0), ("raw/products/p.csv", "products", 2, 1, 1), ("raw/returns/r.csv", None, 2, 0, 2)]
+    assert appended_rows(spark, f"{scratch}/state", "catalog_products").first()["name"] == 'Slim, 32" leg'
+    assert appended_rows(spark, f"{scratch}/state", "depots").first()["name"] == 'Depot 5" F'
+    reasons = spark.read.parquet(f"{scratch}/state/quarantine").groupBy("reason").count().collect()
+    assert sorted(map(tuple, reasons)) == [("cast", 1), ("unknown_folder", 2)]
