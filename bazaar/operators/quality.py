@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.frames import union_all
-from bazaar.operators.customers import CUSTOMER_360_SQL
+from bazaar.operators.customers import REVENUE_ITEMS_SQL
 from bazaar.operators.staging_sql import (
     STG_DISTRIBUTION_CENTERS_CTE,
     STG_INVENTORY_ITEMS_CTE,
@@ -218,7 +218,9 @@ WHERE item_status IS NOT NULL AND item_status NOT IN ('Shipped', 'Complete', 'Re
 GROUP BY 1"""
 
 
-CHECK_NON_NEGATIVE_REVENUE_SQL = f"SELECT user_id, lifetime_revenue FROM ({CUSTOMER_360_SQL}) c WHERE lifetime_revenue < 0"
+CHECK_NON_NEGATIVE_REVENUE_SQL = f"""WITH {STG_USERS_CTE},
+totals AS (SELECT user_id, sum(sale_price::DECIMAL(38,12))::DOUBLE AS lifetime_revenue FROM ({REVENUE_ITEMS_SQL}) i GROUP BY user_id)
+SELECT user_id, lifetime_revenue FROM stg_users JOIN totals USING (user_id) WHERE lifetime_revenue < 0"""
 
 
 def _report_sql() -> str:
@@ -240,7 +242,7 @@ def _report_sql() -> str:
     )
     parts.append(
         "SELECT 'int_customer_orders', 'lifetime_revenue', 'non_negative', (SELECT count(*) FROM ("
-        f"{CUSTOMER_360_SQL}) c WHERE lifetime_revenue < 0)::BIGINT"
+        f"{CHECK_NON_NEGATIVE_REVENUE_SQL}) c)::BIGINT"
     )
     body = " UNION ALL ".join(parts)
     return (

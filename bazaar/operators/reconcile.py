@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.frames import union_all
 from bazaar.functions.json_doc import member, parse_members
 from bazaar.functions.timestamps import duckdb_timestamp, hours_before, is_bad_timestamp
-from bazaar.operators.customers import CUSTOMER_360_SQL, DIM_CUSTOMERS_SQL
+from bazaar.operators.customers import DIM_CUSTOMERS_SQL
 from bazaar.operators.logistics import DIM_PRODUCTS_SQL, FCT_LOGISTICS_OPTIMIZATION_SQL, ORDER_LOGISTICS_JOINED_SQL
 from bazaar.operators.sales import FCT_DAILY_SALES_SQL, FCT_REVENUE_PERFORMANCE_SQL
 from bazaar.operators.sessions import FCT_CLICKSTREAM_SESSIONS_SQL, SESSIONIZE_EVENTS_SQL
@@ -142,7 +142,7 @@ def _model_row_counts_sql() -> str:
         ("stg_users", STG_USERS_SQL), ("stg_orders", STG_ORDERS_SQL), ("stg_order_items", STG_ORDER_ITEMS_SQL),
         ("stg_products", STG_PRODUCTS_SQL), ("stg_inventory_items", STG_INVENTORY_ITEMS_SQL),
         ("stg_distribution_centers", STG_DISTRIBUTION_CENTERS_SQL), ("stg_clickstream", STG_CLICKSTREAM_SQL),
-        ("int_sessionized_events", SESSIONIZE_EVENTS_SQL), ("int_customer_orders", CUSTOMER_360_SQL),
+        ("int_sessionized_events", SESSIONIZE_EVENTS_SQL), ("int_customer_orders", STG_USERS_SQL),
         ("int_order_logistics_joined", ORDER_LOGISTICS_JOINED_SQL),
         ("fct_clickstream_sessions", FCT_CLICKSTREAM_SESSIONS_SQL), ("fct_daily_sales", FCT_DAILY_SALES_SQL),
         ("fct_revenue_performance", FCT_REVENUE_PERFORMANCE_SQL),

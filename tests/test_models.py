@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from bazaar.operators import customers, logistics, sales, staging
-from bazaar.operators.quality import quality_report
+from bazaar.operators.quality import check_non_negative_revenue, quality_report
 from tests.builders import raw
 
 T = "2024-01-01 10:00:00 UTC"
@@ -197,3 +197,16 @@ def test_nearest_of_many_depots(spark):
             best = int(h.argmin())
             expected.append((user_id, depots[best][0], round(2 * 6371.0 * math.asin(math.sqrt(h[best])), 6)))
     assert sorted((r.user_id, r.dc_id, round(r.distance_km, 6)) for r in got) == sorted(expected)
+
+
+def test_customers_by_country_and_channel(spark):
+    items = _items(spark, [(1, 1, "Complete", 300.0, T), (2, 1, "Returned", 50.0, T), (3, 2, "Shipped", 100.0, T), (4, 4, "Complete", 7.0, T), (5, 2, "Complete", -150.0, T)])
+    users = staging.stg_users(raw(spark, "shop_users", [
+        {"id": 1, "country": "FR", "traffic_source": "Search"}, {"id": 1, "country": "FR", "traffic_source": "Search", "city": "x "},
+        {"id": 2, "country": "FR", "traffic_source": "Email"}, {"id": 3, "country": "US", "traffic_source": "Search"}, {"id": 4, "country": None, "traffic_source": None}]))
+    value = customers.user_value(customers.revenue_items(items))
+    c360 = customers.customer_360(users, value)
+    assert sorted(map(tuple, customers.customers_by_country(c360).collect()), key=str) == sorted([("FR", 2, 2, 250.0), ("US", 1, 0, 0.0), (None, 1, 1, 7.0)], key=str)
+    assert sorted(map(tuple, customers.traffic_source_conversion(users, value).collect()), key=str) == sorted(
+        [("Search", 2, 1, 50.0, 300.0, 150.0), ("Email", 1, 1, 100.0, -50.0, -50.0), (None, 1, 1, 100.0, 7.0, 7.0)], key=str)
+    assert [tuple(r) for r in check_non_negative_revenue(c360).collect()] == [(2, -50.0)]
