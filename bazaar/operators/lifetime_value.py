@@ -2,7 +2,8 @@
 
 The learned successor of the rule-based segments: recency, frequency, monetary
 value and tenure as of a cutoff time are the features, and the label is the
-revenue of the following horizon. The model is fitted on histories that end
+revenue of the following horizon. Customers who have not bought yet are learned
+from like the others; for them, recency counts from registration. The model is fitted on histories that end
 one horizon before the last purchase (so the label is observed), then applied
 to histories up to the last purchase. Features are aggregates per customer and
 the regression is Spark ML's distributed least squares, so nothing is
@@ -25,7 +26,7 @@ from bazaar.operators.customers import customer_segment
 
 HORIZON_DAYS = 365
 
-FEATURES = ["recency_days", "tenure_days", "frequency", "monetary", "avg_item_price", "recent_orders", "returned_items"]
+FEATURES = ["has_bought", "recency_days", "tenure_days", "frequency", "monetary", "avg_item_price", "recent_orders", "returned_items"]
 
 
 def _ntz(value: dt.datetime) -> Column:
@@ -36,8 +37,8 @@ def _days_between(a: Column, b: Column) -> Column:
     return (epoch_micros(b) - epoch_micros(a)) / F.lit(86_400_000_000.0)
 
 
-def history_features(items: DataFrame, as_of: dt.datetime, recent_days: int = 180) -> DataFrame:
-    """Per user: features from priced items created at or before ``as_of``.
+def history_features(users: DataFrame, items: DataFrame, as_of: dt.datetime, recent_days: int = 180) -> DataFrame:
+    """Per customer registered, or with items, by ``as_of``: features from items created until then.
 
     ``items`` are staged order items of any status; revenue counts items that
     are neither cancelled nor returned, and returned items are a feature.
@@ -57,14 +58,16 @@ def history_features(items: DataFrame, as_of: dt.datetime, recent_days: int = 18
         F.count_distinct(F.when(counted & recent, F.col("order_id"))).alias("recent_orders"),
         F.count(F.when(F.col("item_status") == "Returned", True)).alias("returned_items"),
     )
-    return g.select(
+    registered = users.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("created_at").alias("_registered"))
+    known = registered.join(g, "user_id", "left").filter((F.col("_registered") <= t) | F.col("_first").isNotNull())
+    since = F.least("_registered", "_first")  # ignores a null; some orders are older than the registration
+    numbers = ["frequency", "monetary", "avg_item_price", "recent_orders", "returned_items"]
+    return known.select(
         "user_id",
-        F.coalesce(_days_between(F.col("_last"), t), _days_between(F.col("_first"), t)).alias("recency_days"),
-        _days_between(F.col("_first"), t).alias("tenure_days"),
-        F.col("frequency").cast("double").alias("frequency"),
-        "monetary", "avg_item_price",
-        F.col("recent_orders").cast("double").alias("recent_orders"),
-        F.col("returned_items").cast("double").alias("returned_items"),
+        F.coalesce((F.col("frequency") > 0).cast("double"), F.lit(0.0)).alias("has_bought"),
+        _days_between(F.coalesce("_last", since), t).alias("recency_days"),
+        _days_between(since, t).alias("tenure_days"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numbers],
     )
 
 
@@ -80,9 +83,9 @@ def future_revenue(items: DataFrame, start: dt.datetime, days: int = HORIZON_DAY
     )
 
 
-def training_set(items: DataFrame, cutoff: dt.datetime, days: int = HORIZON_DAYS) -> DataFrame:
+def training_set(users: DataFrame, items: DataFrame, cutoff: dt.datetime, days: int = HORIZON_DAYS) -> DataFrame:
     """Features as of ``cutoff`` with the revenue of the following horizon (0 if none)."""
-    f = history_features(items, cutoff)
+    f = history_features(users, items, cutoff)
     y = future_revenue(items, cutoff, days)
     return f.join(y, "user_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
@@ -106,14 +109,14 @@ def clv_prediction(users: DataFrame, items: DataFrame, days: int = HORIZON_DAYS)
     """Per customer id: current value, predicted revenue of the next horizon,
     predicted lifetime revenue and the segment that predicted value falls in.
 
-    Customers without history get the model's prediction for an empty history.
+    Customers registered after the last item, or at an unknown time, count as new.
     """
     last = items.agg(F.max("created_at_ts")).first()[0]
     if last is None:
         raise ValueError("no timed order items to learn from")
     cutoff = last - dt.timedelta(days=days)
-    model = fit_clv_model(training_set(items, cutoff, days))
-    current = history_features(items, last)
+    model = fit_clv_model(training_set(users, items, cutoff, days))
+    current = history_features(users, items, last)
     customers_ = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     zero = {c: 0.0 for c in FEATURES}
     f = customers_.join(current, "user_id", "left").fillna(zero)

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import customers, logistics, sales, sessions, staging
+from bazaar.plans.outputs import write_model
 from bazaar.session import prepare
 from bazaar.sources.tables import RawTables
 
@@ -109,8 +110,13 @@ class ShopModels:
     # clickstream
     @cached_property
     def sessionized_lineage(self) -> DataFrame:
-        """Sessionized events plus the file line number (for per-session first rows)."""
-        return sessions.sessionize(self.stg_clickstream_lineage, keep_row_number=True)
+        """Sessionized events plus the file line number (for per-session first rows).
+
+        Sessions need the events twice, as rows and summed up. So the staged events
+        are stored first, and each document is read and parsed once.
+        """
+        staged = write_model(self.spark, self.source_dir, "staged_clickstream", self.stg_clickstream_lineage)
+        return sessions.sessionize(staged, keep_row_number=True)
 
     @cached_property
     def int_sessionized_events(self) -> DataFrame:

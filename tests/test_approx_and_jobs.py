@@ -3,10 +3,11 @@
 import datetime as dt
 import math
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from bazaar.operators import clickstream
-from bazaar.operators.lifetime_value import evaluate, fit_clv_model, training_set
+from bazaar.operators.lifetime_value import FEATURES, evaluate, fit_clv_model, training_set
 from bazaar.plans import clickstream_jobs, customer_jobs, load_jobs, logistics_jobs, refresh_jobs, sales_jobs
 from bazaar.operators.quality import quality_report
 from bazaar.plans.graph import ShopModels
@@ -96,17 +97,28 @@ def test_clickstream_job_matches_direct_sessionization(spark, sf_small):
 
 
 def test_clv_beats_constant_baseline_on_a_held_out_year(spark, sf_mid):
-    items = ShopModels(spark, sf_mid).stg_order_items
+    m = ShopModels(spark, sf_mid)
+    users, items = m.stg_users, m.stg_order_items
     last = items.agg(F.max("created_at_ts")).first()[0]
     cut = last - dt.timedelta(days=365)
-    model = fit_clv_model(training_set(items, cut - dt.timedelta(days=365)))
-    metrics = evaluate(model, training_set(items, cut))
+    model = fit_clv_model(training_set(users, items, cut - dt.timedelta(days=365)))
+    held_out = training_set(users, items, cut)
+    metrics = evaluate(model, held_out)
     assert metrics["rmse"] < metrics["baseline_rmse"]
+    new = held_out.filter("has_bought = 0")
+    scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(new))
+    predicted, actual, everyone = (df.agg(F.avg(c)).first()[0] for df, c in ((scored, "prediction"), (scored, "label"), (held_out, "label")))
+    assert abs(predicted - actual) < abs(everyone - actual)
     scored = customer_jobs.run_clv_prediction(spark, sf_mid)
     assert scored.count() == ShopModels(spark, sf_mid).stg_users.select("user_id").distinct().count()
     assert scored.filter(F.col("predicted_next_year_revenue") < 0).count() == 0
 
 
+def test_sessions_parse_each_document_once(spark, sf_small):
+    for job in (clickstream_jobs.run_sessionize_events, clickstream_jobs.run_session_summary):
+        assert "from_json" not in _plan(job(spark, sf_small))  # the stored staged events are read instead
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
