@@ -132,7 +132,7 @@ def _encode(texts: pa.Array, codes: WordCodes) -> pa.Array:
 
 
 def _decode(lists: pa.Array, table: list[bytes]) -> pa.Array:
-    return pa.array((b"".join(map(table.__getitem__, one.values.to_numpy())) for one in lists), pa.binary())
+    return pa.array((b"".join(map(table.__getitem__, one.values.to_numpy())) if one.is_valid else None for one in lists), pa.binary())
 
 
 class ByteBpe:
@@ -158,7 +158,7 @@ class ByteBpe:
         return ids_of.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that an ``array<int>`` column of token ids stands for.
+        """The bytes that an ``array<int>`` column of token ids stands for; null for null.
 
         Cast the result to string for text. Ids cut out of the middle of a text
         may start or end inside a character; the bytes are still exact.
