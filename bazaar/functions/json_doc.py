@@ -22,6 +22,7 @@ EVENT_MEMBERS = [
 ]
 
 _WHOLE = r"^(-?\d+)(\.0*)?$"
+_SCALED = r"^-?\d\.\d{1,17}[eE]\d{1,2}$"
 _END = "end of document"
 
 
@@ -46,9 +47,16 @@ def member(parsed: Column, name: str) -> Column:
 
 
 def whole_number_text(text: Column | str) -> Column:
-    """Decimal digits of a whole number written as ``123`` or ``123.0``; NULL for other text."""
+    """Decimal digits of a whole number written as ``123``, ``123.0`` or ``1.23E2``; NULL for other text.
+
+    The parser hands large floats on in the last form.
+    """
     t = as_col(text)
-    return F.when(t.rlike(_WHOLE), F.regexp_extract(t, _WHOLE, 1).try_cast("decimal(38,0)").cast("string"))
+    scaled = F.when(t.rlike(_SCALED), t.try_cast("decimal(38,18)"))
+    return F.coalesce(
+        F.when(t.rlike(_WHOLE), F.regexp_extract(t, _WHOLE, 1).try_cast("decimal(38,0)").cast("string")),
+        F.when(scaled == F.floor(scaled), scaled.cast("decimal(38,0)").cast("string")),
+    )
 
 
 def visitor_id(text: Column | str) -> Column:

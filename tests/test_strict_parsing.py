@@ -27,7 +27,7 @@ def test_only_one_json_object_per_line_counts(spark):
 
 
 def test_visitor_ids_change_only_if_whole(spark):
-    ids = {"5": "5", "5.0": "5", "5.000000000": "5", "5.0000001": "5.0000001", "5.5": "5.5", "abc": "abc", " 5": " 5", "-3.0": "-3", None: "anonymous"}
+    ids = {"5": "5", "5.0": "5", "5.000000000": "5", "5.0000001": "5.0000001", "5.5": "5.5", "abc": "abc", " 5": " 5", "-3.0": "-3", "9.500000379E9": "9500000379", "1.25E1": "1.25E1", None: "anonymous"}
     assert [r[0] for r in _one_column(spark, list(ids)).select(visitor_id("t")).collect()] == list(ids.values())
 
 
