@@ -23,7 +23,7 @@ def rank_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
 
 
-def test_bpe_matches_reference_encoder_and_decodes(spark, rank_path):
+def test_bpe_matches_another_encoder_and_decodes(spark, rank_path):
     peer = tiktoken.Encoding("peer", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(rank_path), special_tokens={})
     texts = ["", None, "Hello  world,\n\n it's 42.", "naïve 日本語 👍🏽", "   a\u0085b ", "<|endoftext|>", "=====  ====", "word, word. x" * 50]
     bpe = byte_bpe.ByteBpe(spark, rank_path)
