@@ -41,7 +41,6 @@ SMOOTHING = 0.1
 FOLDS = 10
 #: Languages beyond this many, the least frequent ones, share one word distribution.
 MOST_LANGUAGES = 64
-LONGEST_PIECE = 8
 ITERATIONS = 3
 FREQUENT = 500_000
 LONGEST_BROADCAST = 64
@@ -55,44 +54,51 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").lower().split()
 
 
-def _hashes(data: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For length 1, 2, ...: a hash of the bytes of that length that end at each place."""
+def _hashes(data: np.ndarray, places: list[int]) -> Iterator[np.ndarray]:
+    """For length 1, 2, ...: a hash of the bytes of that length that end at each of the first ``places[length - 1]`` places."""
     own = data.astype(np.uint64) + np.uint64(1)
     shorter = np.zeros(len(data), np.uint64)
-    for _ in range(longest):
-        shorter = np.concatenate([np.zeros(1, np.uint64), shorter[:-1]]) * _FACTOR + own
+    for n in places:
+        shorter = np.concatenate([np.zeros(1, np.uint64), shorter[:n - 1]]) * _FACTOR + own[:n]
         yield shorter
 
 
 class Lattice:
-    """Pieces with log probabilities, and the forward and backward passes over many words at once."""
+    """Pieces with log probabilities, and the forward and backward passes over many words at once.
+
+    The lattice is as wide as the longest piece.
+    """
 
     def __init__(self, pieces: list[bytes], log_probs: np.ndarray):
         self.tables = []
-        for length in range(1, LONGEST_PIECE + 1):
-            ids = np.array([i for i, piece in enumerate(pieces) if len(piece) == length], np.int32)
-            keys = np.array([self._hash(pieces[i]) for i in ids], np.uint64)
+        sizes = np.array([len(piece) for piece in pieces])
+        for length in range(1, sizes.max() + 1):
+            ids = np.flatnonzero(sizes == length).astype(np.int32)
+            keys = np.zeros(len(ids), np.uint64)
+            for column in np.frombuffer(b"".join(pieces[i] for i in ids), np.uint8).reshape(-1, length).T:
+                keys = keys * _FACTOR + (column.astype(np.uint64) + np.uint64(1))
             order = np.argsort(keys)
             seen = np.zeros(1 << 20, bool)
             seen[keys >> np.uint64(44)] = True
             self.tables.append((keys[order], ids[order], seen))
         self.log_probs = np.append(log_probs, -np.inf)  # the last stands for "no piece"
 
-    @staticmethod
-    def _hash(piece: bytes) -> np.uint64:
-        *_, last = _hashes(np.frombuffer(piece, np.uint8), len(piece))
-        return last[-1]
+    def _pieces(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each length that ends at each byte, one length after the other, and where each length begins.
 
-    def _pieces(self, data: np.ndarray) -> np.ndarray:
-        """The piece of each length that ends at each byte."""
-        out = np.full((LONGEST_PIECE, len(data)), len(self.log_probs) - 1, np.int32)
-        for row, hashes, (keys, ids, seen) in zip(out, _hashes(data, LONGEST_PIECE), self.tables):
+        Words come longest first, so those that can hold a piece are at the front.
+        """
+        longest = min(len(self.tables), lengths[0])
+        places = np.cumsum(lengths)[np.searchsorted(-lengths, -np.arange(1, longest + 1), side="right") - 1]
+        begins = np.cumsum(places) - places
+        out = np.full(places.sum(), len(self.log_probs) - 1, np.int32)
+        for row, hashes, (keys, ids, seen) in zip(np.split(out, begins[1:]), _hashes(data, places.tolist()), self.tables):
             maybe = np.flatnonzero(seen[hashes >> np.uint64(44)])
             if len(keys) and len(maybe):
                 at = np.minimum(np.searchsorted(keys, hashes[maybe]), len(keys) - 1)
                 hit = keys[at] == hashes[maybe]
                 row[maybe[hit]] = ids[at[hit]]
-        return out
+        return out, begins
 
     def solve(self, words: list[bytes], counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word, and with ``counts`` the expected uses of each piece."""
@@ -104,15 +110,15 @@ class Lattice:
         lengths = lengths[order]
         base = np.cumsum(lengths) - lengths + np.arange(len(words))  # a word of n bytes has n + 1 nodes
         byte = base - np.arange(len(words))
-        pieces = self._pieces(data)
+        pieces, begins = self._pieces(data, lengths)
         longer = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")  # words with at least t bytes
 
         forward = np.full(len(data) + len(words), -np.inf)
         forward[base] = 0.0
 
         def arcs(t: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            k, sizes = longer[t], np.arange(1, min(t, LONGEST_PIECE) + 1)
-            used = pieces[: len(sizes), byte[:k] + t - 1]
+            k, sizes = longer[t], np.arange(1, min(t, len(begins)) + 1)
+            used = pieces[begins[: len(sizes), None] + byte[:k] + t - 1]
             return base[:k] + t, base[:k] + t - sizes[:, None], used
 
         def log_sum(values: np.ndarray) -> np.ndarray:
@@ -145,7 +151,7 @@ class Lattice:
 def usable_pieces(rank_path: str) -> list[bytes]:
     """Pieces of a rank file that can occur in lower-cased text with a space before each word, by rank."""
     ranks = read_ranks(rank_path)
-    usable = lambda piece: len(piece) == 1 or len(piece) <= LONGEST_PIECE and piece == piece.lower() and piece[1:].split() == [piece[1:]]
+    usable = lambda piece: len(piece) == 1 or piece == piece.lower() and piece[1:].split() == [piece[1:]]
     return [piece for piece in sorted(ranks, key=ranks.__getitem__) if usable(piece)]
 
 

@@ -134,9 +134,9 @@ def test_sliding_entropy(spark):
 
 
 def test_lattice_sums_all_segmentations():
-    pieces = [b"a", b"b", b" ", b" a", b"ab", b"ba", b" ab", b"abab"]
-    odds = np.arange(1, len(pieces) + 1) / 36
-    chance, words, counts = dict(zip(pieces, odds)), [b"a", b"abab", b"babba", b"aabbab"], np.array([1.0, 2, 3, 4])
+    pieces = [b"a", b"b", b" ", b" a", b"ab", b"ba", b" ab", b"abab", b" aabbabba", b"abbabbaabab"]
+    odds = np.arange(1, len(pieces) + 1) / 55
+    chance, words, counts = dict(zip(pieces, odds)), [b"a", b"abab", b"babba", b"aabbab", b"aabbabbaabab"], np.array([1.0, 2, 3, 4, 5])
     totals, uses = [], Counter()
     for word, n in zip(words, counts):
         text, ways = b" " + word, []
@@ -153,6 +153,10 @@ def test_lattice_sums_all_segmentations():
     assert np.exp(scores) == pytest.approx(totals) and expected[:-1] == pytest.approx([uses[piece] for piece in pieces])
 
 
+def test_long_pieces_are_usable(rank_path):
+    assert {b" something", b" different", b" information"} <= set(lattice_lm.usable_pieces(rank_path))
+
+
 def test_document_scores(spark, rank_path):
     langs = ["aa", "bb"]
     texts = [prose(i, 60, langs[i % 2]) for i in range(300)] + [None, ""]
