@@ -3,7 +3,8 @@
 Three kinds of known forms are matched by pattern (``PATTERNS``). Beyond them,
 long strings are searched for a stretch of ``WINDOW`` characters whose Shannon
 entropy is high for the character class of the string: hexadecimal digits reach
-less of it than letters of both cases with digits. The window slides by one
+less of it than letters of one case with digits, and those less than letters of both
+cases with digits. The window slides by one
 character at a time; the entropy follows from the counts of the character that
 enters and of the one that leaves. Strings on the allow-list, and those that a
 known form covers already, are not reported again.
@@ -32,10 +33,13 @@ PATTERNS = {
 }
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-#: Character class, pattern of the whole string, and the bits per character that make it look random.
+#: Character class, pattern of the whole string, the bits per character that make it look random, and how many
+#: characters must stand outside words. Paths and titles are mostly in one case, and as varied as keys.
 CLASSES = {
-    "random_hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-    "random_text": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.7),
+    "random_hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0, 1),
+    "random_text": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.7, 1),
+    "random_lower": (r"^(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", 3.5, WINDOW),
+    "random_upper": (r"^(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", 3.4, WINDOW),
 }
 #: Long strings that are no secrets: UUIDs, dates, placeholders, alphabets, repeated characters.
 ALLOWED = (
@@ -117,22 +121,27 @@ def _known_form(text: Column, kind: str) -> Column:
 
 def _looks_random(strings: Column, kind: str) -> Column:
     """Strings of a character class, of those that belong to no earlier class, with a stretch of high entropy."""
-    pattern, bits = CLASSES[kind]
+    pattern, bits, least = CLASSES[kind]
     earlier = [CLASSES[other][0] for other in CLASSES][: [*CLASSES].index(kind)]
 
     def random(m: Column) -> Column:
         own = m["found"].rlike(pattern)
         for other in earlier:
             own &= ~m["found"].rlike(other)
-        return own & (highest_entropy(m["found"]) >= bits)
+        return own & (_outside_words(m["found"]) >= least) & (highest_entropy(m["found"]) >= bits)
 
     return _spans(F.filter(strings, random), kind)
 
 
+def _outside_words(string: Column) -> Column:
+    """Characters in those parts of a string that are more than a word with a number at its end."""
+    others = F.filter(F.split(string, "[/_+-]"), lambda part: ~part.rlike("^[A-Za-z]*[0-9]{0,4}$"))
+    return F.length(F.array_join(others, ""))
+
+
 def _candidate(m: Column) -> Column:
     """Whether a long string mixes letters and digits, is not allowed, and is more than words with numbers at their ends."""
-    words = F.forall(F.split(m["found"], "[/_+-]"), lambda part: part.rlike("^[A-Za-z]*[0-9]{0,4}$"))
-    return m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & ~m["found"].rlike(ALLOWED) & ~words
+    return m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & ~m["found"].rlike(ALLOWED) & (_outside_words(m["found"]) > 0)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

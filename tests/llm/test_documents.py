@@ -121,6 +121,13 @@ def test_secrets_and_redaction(spark):
     assert clean[0] == "token=abc [secret]'" and clean[4] == "key [secret] end" and clean[7:] == texts[7:]
 
 
+def test_random_strings_of_one_case(spark):
+    # Invented keys, for this test only.
+    texts = ["use k7zq2mx9vt4hw8rj3np6ysl5gu0b now", "seed JB5WY3DPEHPK3PXQ7MZT2VLN", "k7zq2mx9v-t4hw8rj3n-p6ysl5gu0b", "blog/2019/05/3d-printing-for-beginners-and-makers", "THE-2ND-LARGEST-CITY-OF-THE-NORTH"]
+    got = [[(s.kind, s.start, s.end) for s in row.secrets] for row in secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [[("random_lower", 4, 32)], [("random_upper", 5, 29)], [("random_lower", 0, 30)], [], []]
+
+
 def test_sliding_entropy(spark):
     strings = ["abcdefghij" * 3, "a" * 40, "aabbccddeeffgghhiijjkk", "short", "".join(map(chr, range(65, 91))) + "A" * 30]
     window = secrets.WINDOW
