@@ -6,8 +6,8 @@ entropy is high for the character class of the string: hexadecimal digits reach
 less of it than letters of one case with digits, and those less than letters of both
 cases with digits. The window slides by one
 character at a time; the entropy follows from the counts of the character that
-enters and of the one that leaves. Strings on the allow-list, and those that a
-known form covers already, are not reported again.
+enters and of the one that leaves. Known forms and allowed parts are cut out of a long
+string first; what remains on either side is searched like any other string.
 
 Everything is a Spark expression. Patterns run over whole texts; the sliding
 window runs over the few long strings that mix letters and digits. Null and empty
@@ -36,17 +36,17 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Character class, pattern of the whole string, the bits per character that make it look random, and how many
 #: characters must stand outside words. Paths and titles are mostly in one case, and as varied as keys.
 CLASSES = {
-    "random_hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0, 1),
+    "random_hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[/_+-]*[0-9A-Fa-f]+[/_+-]*$", 3.0, 1),
     "random_text": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.7, 1),
     "random_lower": (r"^(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", 3.5, WINDOW),
     "random_upper": (r"^(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", 3.4, WINDOW),
 }
-#: Long strings that are no secrets: UUIDs, dates, placeholders, alphabets, repeated characters.
+#: Parts of long strings that are no secrets: UUIDs, dates, placeholders, alphabets, repeated characters.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-    r"|^[0-9]{4}-[01][0-9]-[0-3][0-9]"
-    r"|example|sample|dummy|changeme|placeholder|0123456789|abcdefgh"
-    r"|(.)\1{5}"
+    r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+    r"|(?<![0-9a-z])[0-9]{4}-[01][0-9]-[0-3][0-9](?![0-9])"
+    r"|example|sample|dummy|changeme|placeholder|0123456789|abcdefgh(?:ijklmnopqrstuvwxyz)?"
+    r"|(.)\1{5,}"
 )
 
 
@@ -140,8 +140,23 @@ def _outside_words(string: Column) -> Column:
 
 
 def _candidate(m: Column) -> Column:
-    """Whether a long string mixes letters and digits, is not allowed, and is more than words with numbers at their ends."""
-    return m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & ~m["found"].rlike(ALLOWED) & (_outside_words(m["found"]) > 0)
+    """Whether a long string mixes letters and digits, and is more than words with numbers at their ends."""
+    return m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & (_outside_words(m["found"]) > 0)
+
+
+def _remains(m: Column, known: Column) -> Column:
+    """The long strings that are left of one when known forms and allowed parts are cut out."""
+    here = F.filter(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+    cuts = F.concat(
+        F.transform(here, lambda k: F.struct(F.greatest(k["start"] - m["start"], F.lit(0)).alias("start"), (F.least(k["end"], m["end"]) - m["start"]).alias("end"))),
+        F.transform(matches(m["found"], ALLOWED), lambda a: F.struct(a["start"].alias("start"), a["end"].alias("end"))))
+
+    def blank(rest: Column, cut: Column) -> Column:
+        size = cut["end"] - cut["start"]
+        return F.overlay(rest, F.repeat(F.lit(" "), size), cut["start"] + 1, size)
+
+    left = bound(F.aggregate(cuts, m["found"], blank), lambda rest: matches(rest, CANDIDATE))
+    return F.transform(left, lambda part: F.struct((m["start"] + part["start"]).alias("start"), (m["start"] + part["end"]).alias("end"), part["found"].alias("found")))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -153,8 +168,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(text, F.lit(""))
 
     def with_random(known: Column) -> Column:
-        covered = lambda m: F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        strings = F.filter(matches(whole, CANDIDATE), lambda m: _candidate(m) & ~covered(m))
+        whole_strings = F.filter(matches(whole, CANDIDATE), _candidate)
+        strings = F.filter(F.flatten(F.transform(whole_strings, lambda m: _remains(m, known))), _candidate)
         return bound(strings, lambda found: F.array_sort(F.concat(known, *[_looks_random(found, kind) for kind in CLASSES])))
 
     return docs.withColumn("secrets", bound(F.flatten(F.array(*[_known_form(whole, kind) for kind in PATTERNS])), with_random))

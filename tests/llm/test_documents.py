@@ -128,6 +128,17 @@ def test_random_strings_of_one_case(spark):
     assert got == [[("random_lower", 4, 32)], [("random_upper", 5, 29)], [("random_lower", 0, 30)], [], []]
 
 
+def test_keys_beside_known_forms_and_allowed_parts(spark):
+    # Invented keys, for this test only.
+    key = "Xk9fQ2mZ7vLp3RtY8wBn5cHd"
+    before = ["0f" * 16 + "/", "sample/", "2024-01-02-", "550e8400-e29b-41d4-a716-446655440000_", "é " + "=" * 9 + "x" * 9 + "/"]
+    texts = [f"{start}{key}{end}" for start in before for end in ("", "/example")] + ["2024-01-02-550e8400-e29b-41d4-a716-446655440000", "sample/" + "0F3A9C5B" * 3]
+    rows = secrets.redact(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text.replace("/", "").replace("_", "") for row in rows] == [
+        f"{start}{end}" for start in ["[secret][secret]", "sample[secret]", "2024-01-02[secret]", "550e8400-e29b-41d4-a716-446655440000[secret]", "é " + "=" * 9 + "x" * 9 + "[secret]"]
+        for end in ("", "example")] + [texts[-2], "sample[secret]"]
+
+
 def test_sliding_entropy(spark):
     strings = ["abcdefghij" * 3, "a" * 40, "aabbccddeeffgghhiijjkk", "short", "".join(map(chr, range(65, 91))) + "A" * 30]
     window = secrets.WINDOW
