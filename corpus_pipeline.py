@@ -32,7 +32,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group with close fingerprints; of rows with equal ids, the first."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")  # another read may number them otherwise
     groups = near_duplicate_groups(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
     return rows.join(groups.filter("doc_id = component_id").select("doc_id._row"), "_row", "left_semi").drop("_row")
 
