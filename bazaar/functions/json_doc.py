@@ -22,7 +22,7 @@ EVENT_MEMBERS = [
 ]
 
 _WHOLE = r"^(-?\d+)(\.0*)?$"
-_SCALED = r"^-?\d\.\d{1,17}[eE]\d{1,2}$"
+_SCALED = r"^-?\d\.\d{1,17}E([7-9]|[1-9]\d)$"
 _END = "end of document"
 
 
@@ -47,9 +47,9 @@ def member(parsed: Column, name: str) -> Column:
 
 
 def whole_number_text(text: Column | str) -> Column:
-    """Decimal digits of a whole number written as ``123``, ``123.0`` or ``1.23E2``; NULL for other text.
+    """Decimal digits of a whole number written as ``123``, ``123.0`` or ``1.23E7``; NULL for other text.
 
-    The parser hands large floats on in the last form.
+    The parser hands floats from ten million on in the last form, and only those.
     """
     t = as_col(text)
     scaled = F.when(t.rlike(_SCALED), t.try_cast("decimal(38,18)"))

@@ -84,7 +84,6 @@ def inactivity_runs(
     order: list[Column],
     id_col: str | None,
     gap_seconds: int = SESSION_GAP_SECONDS,
-    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_prev_ts``, ``_flag`` and ``_seq`` (running flag count) per group.
 
@@ -99,11 +98,6 @@ def inactivity_runs(
     combines map-side, and only the rows' own window (previous time, position
     in the bucket) needs the rows shuffled, once. NULL times are bucketed by
     blocks of ``id_col`` and then by load hour, so they are split too.
-
-    ``carry`` continues groups from rows that are not part of ``df`` but come
-    before all of its rows: columns ``_gkey``, ``_gnull`` (see
-    :func:`with_group_key`), ``_carry0_ts`` (time of the last earlier row) and
-    ``_carry0_seq`` (flags counted so far).
     """
     if gap_seconds < 1:
         raise ValueError("gap_seconds must be at least 1")
@@ -132,19 +126,10 @@ def inactivity_runs(
     summary = keyed.groupBy(*keys).agg(
         F.min(ts_col).alias("_first_ts"), F.max(ts_col).alias("_last_ts"), F.count(F.lit(1)).alias("_n")
     )
-    if carry is not None:
-        summary = summary.join(carry.select("_gkey", "_gnull", "_carry0_ts", "_carry0_seq"), ["_gkey", "_gnull"], "left")
-    else:
-        summary = summary.withColumn("_carry0_ts", F.lit(None).cast(df.schema[ts_col].dataType)).withColumn(
-            "_carry0_seq", F.lit(0).cast("bigint")
-        )
     w_bucket = Window.partitionBy("_gkey", "_gnull").orderBy("_b1", "_b2")
     untimed = F.col("_first_ts").isNull()
-    has_prev = F.lag(F.lit(1)).over(w_bucket).isNotNull()
     summary = (
-        summary.withColumn(
-            "_carry_ts", F.when(has_prev, F.lag("_last_ts").over(w_bucket)).otherwise(F.col("_carry0_ts"))
-        )
+        summary.withColumn("_carry_ts", F.lag("_last_ts").over(w_bucket))
         .withColumn("_first_flag", new_session_flag(F.col("_carry_ts"), F.col("_first_ts"), gap_seconds))
         .withColumn("_inner", F.when(untimed, F.col("_n") - 1).otherwise(F.lit(0)))
         .withColumn(
@@ -152,8 +137,7 @@ def inactivity_runs(
             F.coalesce(
                 F.sum(F.col("_first_flag") + F.col("_inner")).over(w_bucket.rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
-            )
-            + F.coalesce(F.col("_carry0_seq"), F.lit(0)),
+            ),
         )
         .select(*keys, "_carry_ts", "_first_flag", "_before", untimed.alias("_untimed"))
     )
@@ -174,34 +158,31 @@ def sessionize(
     events: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
     keep_row_number: bool = False,
-    carry: DataFrame | None = None,
-    keep_seq: bool = False,
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sessionize staged clickstream rows (``int_sessionized_events``).
 
     Adds ``prev_event_ts``, ``is_new_session_flag`` and ``enhanced_session_id``
-    (NULL for a NULL raw session id). Every input row is kept. ``carry``
-    continues sessions from earlier rows (see :func:`inactivity_runs`);
-    ``keep_seq`` keeps the session number as ``session_seq``.
+    (NULL for a NULL raw session id). Every input row is kept. ``extra_columns``
+    of the events are carried along.
     """
     if "metadata_file_row_number" not in events.columns:
         events = events.withColumn("metadata_file_row_number", F.lit(None).cast("bigint"))
-    runs = inactivity_runs(
-        events, "raw_session_id", "event_ts", event_order(), "event_id", gap_seconds, carry
-    )
+    runs = inactivity_runs(events, "raw_session_id", "event_ts", event_order(), "event_id", gap_seconds)
     out = runs.select(
         *CLICKSTREAM_COLUMNS,
         F.col("_prev_ts").alias("prev_event_ts"),
         F.col("_flag").alias("is_new_session_flag"),
-        F.when(
-            F.col("raw_session_id").isNotNull(),
-            F.concat(F.col("raw_session_id"), F.lit("-"), F.col("_seq").cast("string")),
-        ).alias("enhanced_session_id"),
+        numbered_session(F.col("_seq")).alias("enhanced_session_id"),
         "metadata_file_row_number",
-        F.col("_seq").alias("session_seq"),
+        *extra_columns,
     )
-    out = out if keep_row_number else out.drop("metadata_file_row_number")
-    return out if keep_seq else out.drop("session_seq")
+    return out if keep_row_number else out.drop("metadata_file_row_number")
+
+
+def numbered_session(number: Column) -> Column:
+    """A session's id: the raw session id and its running number; NULL for a NULL raw id."""
+    return F.concat(F.col("raw_session_id"), F.lit("-"), number.cast("string"))
 
 
 def previous_event_ts(events: DataFrame) -> DataFrame:

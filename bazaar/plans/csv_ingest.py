@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.frames import union_all
-from bazaar.schemas import CSV_TARGETS
+from bazaar.schemas import CSV_TARGETS, RAW_SCHEMAS
 from bazaar.sources.landing_csv import data_lines, landed_csv_lines, parse_lines, strip_cr, target_of
+from bazaar.sources.tables import path_exists
 
 LEDGER_COLUMNS = ["file_name", "target_table", "data_lines", "loaded_rows", "rejected_rows"]
 
@@ -29,25 +30,23 @@ RAW_TABLE_OF_TARGET = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/ledger"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def appended_rows(spark: SparkSession, state_dir: str, raw_table: str) -> DataFrame | None:
-    """Rows appended to ``raw_table`` by earlier loads (without the file column)."""
+    """Rows appended to ``raw_table`` by earlier loads (without the file column).
+
+    Files without a loadable line leave a folder without data, so the columns come
+    from the table's schema.
+    """
     target = {v: k for k, v in RAW_TABLE_OF_TARGET.items()}[raw_table]
     path = f"{state_dir}/appended/{target}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop("source_file")
+    schema = RAW_SCHEMAS[raw_table]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ class RawTables:
         raise AttributeError(name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table by logical name."""
     return RawTables(spark, root).read(name)

@@ -191,8 +191,8 @@ def test_heavy_hitter_summary_stays_small_and_within_bound(spark):
     n = len(rows)
     assert abs(got["/hot"] - 3000) <= e * n and abs(got["/warm"] - 800) <= e * n
     assert got["/hot"] <= 3000 and got["/warm"] <= 800
-    per_task = df.mapInPandas(clickstream._heavy_hitters(e), "page_url string, n long")
-    assert per_task.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= math.ceil(1 / e)
+    per_task = df.mapInPandas(clickstream._heavy_hitters(e, 5), "page_url string, n long")
+    assert per_task.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= math.ceil(1 / e) + 5
 
 
 def test_daily_refresh_reports_on_the_appended_tables(spark, sf_small):
