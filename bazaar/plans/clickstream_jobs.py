@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import clickstream
+from bazaar.operators import attribution, clickstream
+from bazaar.operators.sessions import sessionize
+from bazaar.operators.staging import stg_clickstream
 from bazaar.plans.graph import ShopModels
 from bazaar.plans.outputs import write_model
 
@@ -82,3 +84,13 @@ def run_customer_journey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_session_depth_by_browser(spark: SparkSession, source_dir: str) -> DataFrame:
     return clickstream.session_depth_by_browser(ShopModels(spark, source_dir).sessionized_lineage)
+
+
+def run_order_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with their revenue and the last event before them. Events are stored once parsed, and once more when
+    sessions are numbered, as both steps read them twice."""
+    m = ShopModels(spark, source_dir)
+    extra = ("traffic_source",)
+    staged = write_model(spark, source_dir, "staged_touches", stg_clickstream(m.table("raw_clickstream"), keep_row_number=True, extra_members=extra))
+    touches = attribution.customer_touches(sessionize(staged, keep_row_number=True, extra_columns=extra))
+    return attribution.order_attribution(m.stg_orders, m.stg_order_items, write_model(spark, source_dir, "customer_touches", touches))

@@ -107,3 +107,29 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
 def ingest_csv_files(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Load the CSV files below ``landing_dir`` that were not loaded before; return the ledger."""
     return ingest_csv_drop(spark, landed_csv_lines(spark, landing_dir), state_dir)
+
+
+def reconcile_landing(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per raw table, lines of its files against rows in the table, with NULL fields and characters of text.
+
+    All seven tables have a row, with files or not. Files of unknown folders, if any,
+    are counted in a further row ``'unknown'``.
+    """
+    number = lambda value: F.coalesce(value, F.lit(0)).cast("bigint")
+    parts = []
+    for target, schema in CSV_TARGETS.values():
+        rows = appended_rows(spark, state_dir, RAW_TABLE_OF_TARGET[target])
+        rows = spark.createDataFrame([], schema) if rows is None else rows
+        nulls = sum((F.col(f.name).isNull().cast("int") for f in schema.fields), F.lit(0))
+        text = sum((F.coalesce(F.length(f.name), F.lit(0)) for f in schema.fields if f.dataType.simpleString() == "string"), F.lit(0))
+        parts.append(rows.agg(F.count("*").alias("loaded_rows"), number(F.sum(nulls)).alias("null_values"), number(F.sum(text)).alias("text_characters")).withColumn("target_table", F.lit(target)))
+    files = read_ledger(spark, state_dir).groupBy(F.coalesce("target_table", F.lit("unknown")).alias("target_table")).agg(
+        F.sum("data_lines").alias("data_lines"), F.sum("rejected_rows").alias("rejected_rows"))
+    return union_all(*parts).join(files, "target_table", "full").select(
+        "target_table", *[number(F.col(name)).alias(name) for name in ("data_lines", "loaded_rows", "rejected_rows", "null_values", "text_characters")])
+
+
+def load_landing_zone(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Load all new CSV files below ``landing_dir`` into the typed raw tables and reconcile the tables with their files."""
+    ingest_csv_files(spark, landing_dir, state_dir)
+    return reconcile_landing(spark, state_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import logistics
+from bazaar.operators import logistics, stock_history
 from bazaar.plans.graph import ShopModels
 from bazaar.plans.outputs import write_model
 
@@ -50,3 +50,12 @@ def run_unmatched_order_items(spark: SparkSession, source_dir: str) -> DataFrame
 def run_depot_load_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShopModels(spark, source_dir)
     return logistics.depot_load_by_month(m.stg_order_items, m.stg_inventory_items, m.stg_users, m.stg_distribution_centers)
+
+
+def run_monthly_inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_history.monthly_inventory_turnover(ShopModels(spark, source_dir).stg_inventory_items)
+
+
+def run_depot_choice_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShopModels(spark, source_dir)
+    return stock_history.depot_choice_savings(m.stg_order_items, m.stg_inventory_items, m.stg_users, m.stg_distribution_centers)

@@ -48,3 +48,13 @@ def m_dir(spark):
     from bazaar.session import work_path
 
     return work_path(spark, "view-test")
+
+
+def test_files_without_loadable_lines_do_not_stop_the_refresh(spark, sf_small, scratch):
+    from bazaar.schemas import LANDING_CSV
+
+    base = ShopModels(spark, sf_small)
+    lines = [("raw/users/header.csv", 1, "id,first_name"), ("raw/orders/bad.csv", 1, "order_id"), ("raw/orders/bad.csv", 2, "x,y")]
+    drop = ShopModels(spark, sf_small, {"landing_csv": spark.createDataFrame(lines, LANDING_CSV)})
+    assert daily_batch_refresh(spark, drop, scratch).count() == 20
+    assert daily_batch_refresh(spark, base, scratch).count() == 20
