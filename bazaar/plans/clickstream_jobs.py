@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import attribution, clickstream
+from bazaar.operators import attribution, clickstream, page_paths, reach
 from bazaar.operators.sessions import sessionize
 from bazaar.operators.staging import stg_clickstream
 from bazaar.plans.graph import ShopModels
-from bazaar.plans.outputs import write_model
+from bazaar.plans.outputs import output_path, write_model
 
 
 def run_stg_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,3 +96,15 @@ def run_order_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = write_model(spark, source_dir, "staged_touches", stg_clickstream(m.table("raw_clickstream"), keep_row_number=True, extra_members=extra))
     touches = attribution.customer_touches(sessionize(staged, keep_row_number=True, extra_columns=extra))
     return attribution.order_attribution(m.stg_orders, m.stg_order_items, write_model(spark, source_dir, "customer_touches", touches))
+
+
+def run_visitor_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add this folder's events to its stored daily summaries, then answer all windows from these."""
+    root = output_path(spark, source_dir, "visitor_days")
+    reach.add_visitors(spark, ShopModels(spark, source_dir).stg_clickstream, root, time.time_ns())
+    return reach.visitor_reach(reach.stored_days(spark, root))
+
+
+def run_frequent_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    views = page_paths.session_views(ShopModels(spark, source_dir).sessionized_lineage)
+    return page_paths.frequent_page_paths(write_model(spark, source_dir, "session_views", views))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import quality, reconcile
+from bazaar.operators.references import discover_references
 from bazaar.plans.graph import ShopModels
 
 
@@ -70,3 +71,12 @@ def run_unparseable_timestamps(spark: SparkSession, source_dir: str) -> DataFram
     m = ShopModels(spark, source_dir)
     names = ["shop_users", "shop_orders", "order_lines", "stock_units", "web_events", "raw_clickstream"]
     return reconcile.unparseable_timestamps({n: m.table(n) for n in names})
+
+
+#: The seven exports of the shop.
+EXPORTS = ("depots", "catalog_products", "shop_users", "shop_orders", "order_lines", "stock_units", "web_events")
+
+
+def run_discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = ShopModels(spark, source_dir)
+    return discover_references({name: m.table(name) for name in EXPORTS})

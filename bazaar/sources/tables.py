@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.schemas import RAW_SCHEMAS
 
@@ -81,16 +83,41 @@ def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written by :func:`materialize_table`."""
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a table written by :func:`materialize_table`, oldest first."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
-    versions = sorted(status.getPath().getParent().toString() for status in found)
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`materialize_table`."""
+    versions = table_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no complete version of a table at {path}")
     return spark.read.parquet(versions[-1])
 
 
+def prepare_change(spark: SparkSession, path: str, change_id: int, build: Callable[[], DataFrame | None], partitions: list[str]) -> DataFrame | None:
+    """Store the new rows of all partitions that a change touches, before they replace the old ones.
+
+    A change that failed half-way is finished from here: if ``path`` already holds the
+    complete rows of ``change_id``, they are returned and ``build`` is not called. Otherwise
+    no partition has been replaced yet. ``build`` may return None for nothing to change.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS") or spark.read.parquet(path).select("for_change").first()[0] != change_id:
+        rows = build()
+        if rows is None:
+            return None
+        rows.withColumn("for_change", F.lit(change_id).cast("bigint")).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return spark.read.parquet(path).drop("for_change")
+
+
+def replace_partitions(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    """Put ``rows`` in the place of the partitions that they belong to; others stay untouched."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` for other models and ad-hoc SQL."""
     df.createOrReplaceTempView(name)
