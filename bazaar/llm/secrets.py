@@ -4,14 +4,14 @@ Three kinds of known forms are matched by pattern (``PATTERNS``). Beyond them,
 long strings are searched for a stretch of ``WINDOW`` characters whose Shannon
 entropy is high for the character class of the string: hexadecimal digits reach
 less of it than letters of one case with digits, and those less than letters of both
-cases with digits. The window slides by one
+cases. Long strings in one case without digits are taken for words. The window slides by one
 character at a time; the entropy follows from the counts of the character that
 enters and of the one that leaves. Known forms and allowed parts are cut out of a long
 string first; what remains on either side is searched like any other string.
 
 Everything is a Spark expression. Patterns run over whole texts; the sliding
-window runs over the few long strings that mix letters and digits. Null and empty
-texts have no secrets.
+window runs over the few long strings that are no words. Time grows with the length of
+a text, however many matches it holds. Null and empty texts have no secrets.
 """
 
 from __future__ import annotations
@@ -40,7 +40,10 @@ CLASSES = {
     "random_text": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.7, 1),
     "random_lower": (r"^(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", 3.5, WINDOW),
     "random_upper": (r"^(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", 3.4, WINDOW),
+    "random_letters": (r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[A-Za-z]{20})[^0-9]+$", 3.7, WINDOW),
 }
+#: One or more words written together, with capitals in their usual places, and a number at the end.
+WORD = r"^(?:[A-Z]*+[a-z]{2,}+|(?:An|As|At|By|Id|If|In|Is|My|No|Of|On|Or|To)(?![a-z]))*+[A-Z]*[a-z]{0,2}[0-9]{0,4}$"
 #: Parts of long strings that are no secrets: UUIDs, dates, placeholders, alphabets, repeated characters.
 ALLOWED = (
     r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
@@ -49,31 +52,55 @@ ALLOWED = (
     r"|(.)\1{5,}"
 )
 
+SUMMED_AT_ONCE = 64
+#: Stand for the characters of a secret until it is replaced. No text has them, as they are no characters.
+FIRST_BLACK, NEXT_BLACK = "\ufdd0", "\ufdd1"
+#: Column that holds what is left of the texts while they are searched.
+REST = "_text_left_to_search"
+
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
 
 
+def running_sums(sizes: Column) -> Column:
+    """Sums of the first 1, 2, ... numbers. Parts are summed first, as building a long array number by number takes the square of its length."""
+    def summed(part: Column, start: Column) -> Column:
+        step = lambda sums, size: F.concat(sums, F.array(F.element_at(sums, -1) + size))
+        return F.slice(F.aggregate(part, F.array(start), step), 2, SUMMED_AT_ONCE)
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, size: total + size))
+        step = lambda starts, total: F.concat(starts, F.array(F.element_at(starts, -1) + total))
+        return bound(F.aggregate(totals, F.array(F.lit(0)), step), lambda starts: F.flatten(F.transform(parts, lambda part, i: summed(part, starts[i]))))
+
+    first = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(SUMMED_AT_ONCE))
+    return bound(F.transform(first, lambda at: F.slice(sizes, at, SUMMED_AT_ONCE)), joined)
+
+
+def split_up(text: Column, pattern: str, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(gaps, found)``: the leftmost matches that do not overlap, and the text before each and after the last."""
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: bound(
+        F.when(F.size(found) > 0, F.split(text, pattern, -1)).otherwise(F.array(text)), lambda gaps: body(gaps, found)))
+
+
+def put_back(gaps: Column, found: Column) -> Column:
+    """The text again, with other strings in the place of the matches."""
+    return F.array_join(F.zip_with(gaps, found, lambda gap, one: F.concat(gap, F.coalesce(one, F.lit("")))), "")
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap, as ``array<struct<start, end, found>>``.
 
-    Positions count characters from 0, the end is exclusive. The text between the
-    matches gives their places.
+    Positions count characters from 0, the end is exclusive.
     """
-    spans = "array<struct<start:int,end:int,found:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    def placed(gaps: Column, found: Column) -> Column:
+        sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, one: F.length(gap) + F.length(one))
+        span = lambda end, one: F.struct((end - F.length(one)).alias("start"), end.alias("end"), one.alias("found"))
+        return F.when(F.size(found) > 0, F.zip_with(running_sums(sizes), found, span)).otherwise(F.array().cast("array<struct<start:int,end:int,found:string>>"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        span = F.struct(begin.alias("start"), (begin + F.length(pair["found"])).alias("end"), pair["found"].alias("found"))
-        return F.struct((begin + F.length(pair["found"])).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    def placed(found: Column) -> Column:
-        pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("found"))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(F.array().cast(spans))
-
-    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return split_up(text, pattern, placed)
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -134,29 +161,37 @@ def _looks_random(strings: Column, kind: str) -> Column:
 
 
 def _outside_words(string: Column) -> Column:
-    """Characters in those parts of a string that are more than a word with a number at its end."""
-    others = F.filter(F.split(string, "[/_+-]"), lambda part: ~part.rlike("^[A-Za-z]*[0-9]{0,4}$"))
-    return F.length(F.array_join(others, ""))
+    """Characters in those parts of a string that are more than words with a number at their end."""
+    return F.length(F.array_join(F.filter(F.split(string, "[/_+-]"), lambda part: ~part.rlike(WORD)), ""))
+
+
+def _candidate(string: Column) -> Column:
+    """Whether a long string has letters, and digits or both cases, and is more than words with numbers at their ends."""
+    return string.rlike("[A-Za-z]") & string.rlike("[0-9]|^(?=.*[A-Z]).*[a-z]") & (_outside_words(string) > 0)
+
 
+def _blackened(string: Column) -> Column:
+    return F.concat(F.lit(FIRST_BLACK), F.repeat(F.lit(NEXT_BLACK), F.length(string) - 1))
 
-def _candidate(m: Column) -> Column:
-    """Whether a long string mixes letters and digits, and is more than words with numbers at their ends."""
-    return m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & (_outside_words(m["found"]) > 0)
 
+def _without_known_forms(docs: DataFrame, rest: str) -> DataFrame:
+    """Black out known forms in the column ``rest``, character by character. Each kind is a step of its own, as Spark can't resolve all in one expression."""
+    def without(pattern: str, also: str | None) -> Column:
+        def black(one: Column) -> Column:
+            return F.when(one.rlike(also), _blackened(one)).otherwise(one) if also else _blackened(one)
 
-def _remains(m: Column, known: Column) -> Column:
-    """The long strings that are left of one when known forms and allowed parts are cut out."""
-    here = F.filter(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-    cuts = F.concat(
-        F.transform(here, lambda k: F.struct(F.greatest(k["start"] - m["start"], F.lit(0)).alias("start"), (F.least(k["end"], m["end"]) - m["start"]).alias("end"))),
-        F.transform(matches(m["found"], ALLOWED), lambda a: F.struct(a["start"].alias("start"), a["end"].alias("end"))))
+        return F.when(F.col(rest).rlike(pattern), split_up(F.col(rest), pattern, lambda gaps, found: put_back(gaps, F.transform(found, black)))).otherwise(F.col(rest))
 
-    def blank(rest: Column, cut: Column) -> Column:
-        size = cut["end"] - cut["start"]
-        return F.overlay(rest, F.repeat(F.lit(" "), size), cut["start"] + 1, size)
+    for pattern, also in PATTERNS.values():
+        docs = docs.withColumn(rest, without(pattern, also))
+    return docs
 
-    left = bound(F.aggregate(cuts, m["found"], blank), lambda rest: matches(rest, CANDIDATE))
-    return F.transform(left, lambda part: F.struct((m["start"] + part["start"]).alias("start"), (m["start"] + part["end"]).alias("end"), part["found"].alias("found")))
+
+def _random_parts(string: Column) -> Column:
+    """Spans of a long string that look random, once allowed parts are cut out."""
+    rest = split_up(string, ALLOWED, lambda gaps, found: put_back(gaps, F.transform(found, lambda one: F.repeat(F.lit(" "), F.length(one)))))
+    strings = F.filter(bound(rest, lambda rest: matches(rest, CANDIDATE)), lambda m: _candidate(m["found"]))
+    return bound(strings, lambda found: F.concat(*[_looks_random(found, kind) for kind in CLASSES]))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -165,31 +200,31 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``rank`` is the kind's place in the list of kinds. A column of that name is
     replaced. Strings that look random have the name of their class as kind.
     """
-    whole = F.coalesce(text, F.lit(""))
+    def moved(m: Column) -> Column:
+        return F.transform(_random_parts(m["found"]), lambda s: F.struct((s["start"] + m["start"]).alias("start"), s["rank"].alias("rank"), (s["end"] + m["start"]).alias("end"), s["kind"].alias("kind")))
 
-    def with_random(known: Column) -> Column:
-        whole_strings = F.filter(matches(whole, CANDIDATE), _candidate)
-        strings = F.filter(F.flatten(F.transform(whole_strings, lambda m: _remains(m, known))), _candidate)
-        return bound(strings, lambda found: F.array_sort(F.concat(known, *[_looks_random(found, kind) for kind in CLASSES])))
-
-    return docs.withColumn("secrets", bound(F.flatten(F.array(*[_known_form(whole, kind) for kind in PATTERNS])), with_random))
+    whole = F.coalesce(text, F.lit(""))
+    known = F.flatten(F.array(*[_known_form(whole, kind) for kind in PATTERNS]))
+    rest = _without_known_forms(docs.withColumns({"secrets": known, REST: whole}), REST)
+    strings = rest.withColumn(REST, F.filter(matches(F.col(REST), CANDIDATE), lambda m: _candidate(m["found"])))
+    return strings.withColumn("secrets", F.array_sort(F.concat("secrets", F.flatten(F.transform(REST, moved))))).drop(REST)
 
 
 def redact(docs: DataFrame, mark: str = "[secret]", text: str = "text") -> DataFrame:
-    """Replace every secret in the texts by ``mark``; overlapping ones by a single mark.
+    """Replace every secret in the texts by ``mark``.
 
     Texts without secrets, null ones included, stay as they are.
     """
-    def step(state: Column, m: Column) -> Column:
-        begins = m["start"] > state["at"]
-        gap = F.when(begins, F.substring(text, state["at"] + 1, m["start"] - state["at"])).otherwise("")
-        added = F.when(m["start"] >= state["at"], F.concat(gap, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state["at"], m["end"]).alias("at"), F.concat(state["text"], added).alias("text"))
-
-    clean = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    return find_secrets(docs, text).withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).drop("secrets")
+    def cleaned(string: Column) -> Column:
+        black = lambda rest, s: F.overlay(rest, F.repeat(F.lit(NEXT_BLACK), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"])
+        first = lambda rest, s: F.overlay(black(rest, s), F.lit(FIRST_BLACK), s["start"] + 1, F.lit(1))
+        return F.when(_candidate(string), F.aggregate(_random_parts(string), string, first)).otherwise(string)
+
+    rest = _without_known_forms(docs.withColumn(REST, F.col(text)), REST)
+    clean = rest.withColumn(REST, split_up(F.col(REST), CANDIDATE, lambda gaps, found: put_back(gaps, F.transform(found, cleaned))))
+    written = mark.replace("\\", "\\\\").replace("$", "\\$")
+    marked = F.regexp_replace(REST, f"{FIRST_BLACK}{NEXT_BLACK}*", written)
+    return clean.withColumn(text, F.when(F.contains(F.col(REST), F.lit(FIRST_BLACK)), marked).otherwise(F.col(text))).drop(REST)
 
 
 def run_secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -228,3 +229,27 @@ def test_odd_and_empty_tables(spark, name):
     rows = OPERATORS[name](odd).collect()
     assert len(rows) == odd.count() or name == "passages" and {row.doc_id for row in rows} == {2}
     assert OPERATORS[name](empty_documents(spark)).collect() == []
+
+
+def test_random_strings_without_digits_and_many_matches(spark):
+    # Invented keys, for this test only.
+    texts = ["use xKfQmZvLpRtYwBncHdqwe7 now", "qWxKfTmZvLpRtYwBncHdQweU", "InternationalBusinessMachinesOfTheNorth", "HTTPServerConnectionFactoryBuilder2024",
+             " ".join(f"{i:024x}" for i in range(5000)) + " token=abcdef"]
+    docs = documents(spark, texts)
+    got = [[(s.kind, s.start, s.end) for s in row.secrets] for row in secrets.find_secrets(docs).orderBy("doc_id").collect()]
+    assert got[:4] == [[("random_text", 4, 26)], [("random_letters", 0, 24)], [], []]
+    assert got[4] == [("hex", 25 * i, 25 * i + 24) for i in range(5000)] + [("assign", 125_000, 125_012)]
+    assert secrets.redact(docs).filter("doc_id = 4").first().text == "[secret] " * 5000 + "[secret]"
+
+
+def test_known_forms_equal_plain_patterns(spark):
+    # Made-up text pieces that put the patterns side by side and into each other.
+    draw = random.Random(9)
+    pieces = ["token", "api_key", "=", ": ", "'", "abc123", "AKIA" + "Q7" * 8, "0f" * 12, "é", " ", "x", "a", "secret"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(400)]
+    plain = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24)}
+    for row in secrets.find_secrets(documents(spark, texts)).collect():
+        expected = sorted((m.start(), i, m.end(), kind) for i, (kind, (pattern, fits)) in enumerate(plain.items()) for m in re.finditer(pattern, row.text) if fits(m))
+        assert [tuple(s) for s in row.secrets if s.kind in plain] == expected
