@@ -1,7 +1,8 @@
 """Sessionization: boundary cases, agreement with a single-window version,
-hot sessions spanning many buckets, and continuing from a carry."""
+hot sessions spanning many buckets, and stored sessions that go on."""
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import Window
@@ -15,10 +16,11 @@ from bazaar.operators.sessions import (
     fct_clickstream_sessions,
     new_session_flag,
     sessionize,
-    with_group_key,
 )
-from bazaar.operators.staging import stg_users
+from bazaar.operators.staging import stg_clickstream, stg_users
 from bazaar.plans.graph import ShopModels
+from bazaar.schemas import RAW_CLICKSTREAM
+from bazaar.streaming.sessions import SessionTables
 from tests.builders import raw
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -95,20 +97,20 @@ def test_hot_session_is_split_over_buckets(spark):
     assert out.select("enhanced_session_id").distinct().count() == 1 + 50
 
 
-def test_carry_continues_earlier_rows(spark):
+def test_stored_sessions_continue_earlier_rows(spark, scratch):
     rnd = random.Random(3)
-    base = dt.datetime(2024, 6, 1)
+    base, split = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 3, 9)
     rows = [(i, rnd.choice(["a", "b", None]), base + dt.timedelta(seconds=rnd.randint(0, 4 * 86400))) for i in range(800)]
-    ev = _events(spark, rows)
-    whole = sessionize(ev, keep_seq=True)
-    split = F.lit(dt.datetime(2024, 6, 3).isoformat(sep=" ")).cast("timestamp_ntz")
-    before = with_group_key(whole.filter(F.col("event_ts") < split), "raw_session_id")
-    carry = before.groupBy("_gkey", "_gnull").agg(
-        F.max("event_ts").alias("_carry0_ts"), F.max("session_seq").alias("_carry0_seq")
-    )
-    later = sessionize(ev.filter(F.col("event_ts") >= split), carry=carry)
-    expected = whole.filter(F.col("event_ts") >= split).select(*SESSIONIZED_COLUMNS)
-    assert_same_rows(spark_rows(later), spark_rows(expected))
+
+    def landed(part):
+        docs = [json.dumps({"id": i, "session_id": session, "created_at": str(when)}) for i, session, when in part]
+        return spark.createDataFrame([(doc, "f", 1, LOAD) for doc in docs], RAW_CLICKSTREAM)
+
+    tables = SessionTables(spark, scratch, buckets=2)
+    for batch, part in enumerate(([row for row in rows if row[2] < split], [row for row in rows if row[2] >= split])):
+        tables.apply_batch(landed(part), batch)
+    expected = brute_force(stg_clickstream(landed(rows), keep_row_number=True))
+    assert_same_rows(spark_rows(tables.sessions()), spark_rows(expected))
 
 
 def test_journey_keeps_every_event_and_repeats_for_repeated_customers(spark):
