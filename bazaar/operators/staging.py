@@ -81,14 +81,14 @@ CLICKSTREAM_COLUMNS = [
 _DOC_MEMBERS = ["id", "user_id", "session_id", "created_at", "event_type", "uri", "browser"]
 
 
-def stg_clickstream(raw: DataFrame, keep_row_number: bool = False, extra_members: tuple[str, ...] = ()) -> DataFrame:
+def stg_clickstream(raw: DataFrame, keep_row_number: bool = False, extra_members: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed event fields from each landed JSON document.
 
     Works the same on a batch table and on a stream. Each document is parsed
     once. Guests (NULL, missing or NaN ``user_id``) and unparseable lines are
     marked ``'anonymous'``. With ``keep_row_number`` the line number of the
     landed file is carried along for ordering ties. ``extra_members`` of the
-    documents become text columns of the same name.
+    documents become text columns of the same name. Raw columns named in ``keep`` are carried along too.
     """
     doc = parse_members("event_data", [*_DOC_MEMBERS, *extra_members])
     parsed = raw.withColumn("_doc", doc)
@@ -106,4 +106,4 @@ def stg_clickstream(raw: DataFrame, keep_row_number: bool = False, extra_members
     ]
     if keep_row_number:
         cols.append(F.col("metadata_file_row_number"))
-    return parsed.select(*cols, *[member(d, name).alias(name) for name in extra_members])
+    return parsed.select(*cols, *[member(d, name).alias(name) for name in extra_members], *keep)

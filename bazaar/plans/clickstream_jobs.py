@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import attribution, clickstream, page_paths, reach
+from bazaar.operators.event_archive import EventArchive
 from bazaar.operators.sessions import sessionize
 from bazaar.operators.staging import stg_clickstream
 from bazaar.plans.graph import ShopModels
@@ -108,3 +109,10 @@ def run_visitor_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_frequent_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     views = page_paths.session_views(ShopModels(spark, source_dir).sessionized_lineage)
     return page_paths.frequent_page_paths(write_model(spark, source_dir, "session_views", views))
+
+
+def run_event_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add this folder's new event lines to its archive and return the archive."""
+    archive = EventArchive(spark, output_path(spark, source_dir, "event_archive"))
+    archive.add(ShopModels(spark, source_dir).table("raw_clickstream"))
+    return archive.events()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import logistics, stock_history
+from bazaar.operators import logistics, reorder, stock_history
 from bazaar.plans.graph import ShopModels
 from bazaar.plans.outputs import write_model
 
@@ -59,3 +59,11 @@ def run_monthly_inventory_turnover(spark: SparkSession, source_dir: str) -> Data
 def run_depot_choice_savings(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShopModels(spark, source_dir)
     return stock_history.depot_choice_savings(m.stg_order_items, m.stg_inventory_items, m.stg_users, m.stg_distribution_centers)
+
+
+def run_stock_reorder_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan and backtest; the forecast's error is stored beside them as ``reorder_forecast_error``."""
+    m = ShopModels(spark, source_dir)
+    plan = write_model(spark, source_dir, "stock_reorder_plan", reorder.stock_reorder_plan(m.stg_products, m.stg_order_items, m.stg_inventory_items))
+    write_model(spark, source_dir, "reorder_forecast_error", reorder.forecast_error(plan))
+    return plan.drop("latest_units")

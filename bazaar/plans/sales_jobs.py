@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import sales
+from bazaar.operators import companions, sales
 from bazaar.plans.graph import ShopModels
 from bazaar.plans.outputs import write_model
 
@@ -41,3 +41,7 @@ def run_returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_daily_orders_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     m = ShopModels(spark, source_dir)
     return sales.daily_orders_reconciliation(m.fct_daily_sales, m.fct_revenue_performance)
+
+
+def run_also_bought(spark: SparkSession, source_dir: str) -> DataFrame:
+    return companions.also_bought(write_model(spark, source_dir, "baskets", companions.baskets(ShopModels(spark, source_dir).revenue_items)))
