@@ -20,10 +20,12 @@ from bazaar.functions.timestamps import epoch_micros
 
 PERIOD_DAYS = 90
 #: Periods that a forecast looks back on.
-KNOWN_PERIODS = 4
+KNOWN_PERIODS = 8
+#: Days at the end of a period that show where demand is heading.
+LATE_DAYS = 30
 #: Earlier moments that a forecast is learned from.
 LESSONS = 4
-FEATURES = ["latest", "recent", "usual", "in_category"]
+FEATURES = ["latest", "at_latest_demand", "at_late_demand"]
 PLAN_SCHEMA = "product_id bigint, cutoff_ts timestamp_ntz, units_on_hand bigint, predicted_units double, reorder_units double, actual_units bigint, latest_units bigint"
 
 
@@ -32,25 +34,30 @@ def _at(moment: dt.datetime) -> F.Column:
 
 
 def period_counts(products: DataFrame, items: DataFrame, last: dt.datetime) -> DataFrame:
-    """Per product its category and ``counts``: items of each of the last periods up to ``last``, the newest first."""
-    back = F.floor((epoch_micros(_at(last)) - epoch_micros(F.col("created_at_ts"))) / F.lit(PERIOD_DAYS * 86_400_000_000))
-    periods = 1 + LESSONS + KNOWN_PERIODS
-    dated = items.filter("product_id is not null and created_at_ts is not null").select("product_id", back.alias("back"))
-    counts = dated.filter(F.col("back") < periods).groupBy("product_id").agg(
-        F.array(*[F.count_if(F.col("back") == i) for i in range(periods)]).alias("counts"))
-    none = F.array_repeat(F.lit(0).cast("bigint"), periods)
-    return products.select("product_id", "product_category").join(counts, "product_id", "left").withColumn("counts", F.coalesce("counts", none))
+    """Per product the items of each of the last periods up to ``last``, the newest first: ``counts``, and ``late`` for the periods' last 30 days."""
+    days = (epoch_micros(_at(last)) - epoch_micros(F.col("created_at_ts"))) / F.lit(86_400_000_000)
+    periods = range(1 + LESSONS + KNOWN_PERIODS)
+    dated = items.filter("product_id is not null and created_at_ts is not null").select("product_id", days.alias("days"))
+    within = lambda i, length: F.count_if((F.col("days") >= i * PERIOD_DAYS) & (F.col("days") < i * PERIOD_DAYS + length))
+    counts = dated.filter(F.col("days") < len(periods) * PERIOD_DAYS).groupBy("product_id").agg(
+        F.array(*[within(i, PERIOD_DAYS) for i in periods]).alias("counts"), F.array(*[within(i, LATE_DAYS) for i in periods]).alias("late"))
+    none = F.array_repeat(F.lit(0).cast("bigint"), len(periods))
+    return products.select("product_id").join(counts, "product_id", "left").withColumns({name: F.coalesce(name, none) for name in ("counts", "late")})
 
 
 def known_at(counts: DataFrame, back: int) -> DataFrame:
-    """What was known ``back`` periods before the last order, and ``next``, the count that followed (NULL if not over)."""
-    count = lambda i: F.col("counts")[back + i]
-    usual = sum((count(i) for i in range(KNOWN_PERIODS)), F.lit(0)) / KNOWN_PERIODS
-    rows = counts.select(
-        "product_id", "product_category", count(0).alias("latest_units"), count(0).cast("double").alias("latest"), ((count(0) + count(1)) / 2).alias("recent"),
-        usual.alias("usual"), (F.col("counts")[back - 1] if back else F.lit(None).cast("bigint")).alias("next"))
-    category = rows.groupBy(F.col("product_category").alias("category")).agg(F.avg("usual").alias("in_category"))
-    return rows.join(category, F.col("product_category").eqNullSafe(F.col("category"))).drop("product_category", "category")
+    """What was known ``back`` periods before the last order, and ``next``, the count that followed (NULL if not over).
+
+    A product's share of all orders changes slowly, the number of all orders may not. So the share comes from many
+    periods, and is applied to the orders of the latest one and of its last days.
+    """
+    usual = sum((F.col("counts")[back + i] for i in range(KNOWN_PERIODS)), F.lit(0))
+    every, latest, late = counts.agg(F.sum(usual), F.sum(F.col("counts")[back]), F.sum(F.col("late")[back])).first()
+    share = usual / F.lit(float(every or 1))
+    return counts.select(
+        "product_id", F.col("counts")[back].alias("latest_units"), F.col("counts")[back].cast("double").alias("latest"),
+        (share * F.lit(float(latest or 0))).alias("at_latest_demand"), (share * F.lit(float(late or 0) * PERIOD_DAYS / LATE_DAYS)).alias("at_late_demand"),
+        (F.col("counts")[back - 1] if back else F.lit(None).cast("bigint")).alias("next"))
 
 
 def forecast(counts: DataFrame, back: int) -> DataFrame:
