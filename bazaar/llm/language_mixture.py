@@ -15,7 +15,7 @@ Documents are read whole and stay where they are.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ SMOOTHING = 0.01
 ITERATIONS = 8
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
-#: Numbers that a task holds at a time, in the bytes of a batch times the languages; no effect on results.
+#: Numbers that a task works on at a time, bytes or words times languages; no effect on results.
 SLICE = 1 << 20
 RESULT = "struct<lang_pred:string,score:double,parts:map<string,double>>"
 
@@ -82,59 +82,87 @@ class LanguageMixture:
         return cls(languages, counts)
 
     def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log likelihood of every word in every language, and the first word of each text."""
+        """Log likelihood of every word in every language, and the number of words of each text.
+
+        Bytes are looked up in slices, so the work needs little more memory than its result.
+        """
         data = _joined(texts)
-        context, whole = _cells(data)
-        likely = self.whole[whole] - self.context[context]
         space = data <= 0x20
         after = np.concatenate([[True], space[:-1]])
-        likely[space & after] = 0
         starts = np.flatnonzero(after & ~space)
+        words = np.zeros((len(starts), len(self.languages)), np.float32)
+        step = max(1, SLICE // len(self.languages))
+        for begin in range(0, len(data), step):
+            end, before = min(begin + step, len(data)), min(begin, 3)
+            context, whole = (cells[before:] for cells in _cells(data[begin - before:end]))
+            likely = self.whole[whole] - self.context[context]
+            likely[space[begin:end] & after[begin:end]] = 0
+            first, last = np.searchsorted(starts, [begin, end])
+            if first and (first == len(starts) or starts[first] > begin):
+                first -= 1  # the slice begins within this word
+            if first < last:
+                words[first:last] += np.add.reduceat(likely, np.maximum(starts[first:last] - begin, 0), axis=0, dtype=np.float64)
         ends = np.cumsum([len(f"   {text.lower()} ".encode()) for text in texts])
-        return np.add.reduceat(likely, starts, axis=0, dtype=np.float64), np.searchsorted(starts, np.concatenate([[0], ends[:-1]]))
+        return words, np.diff(np.searchsorted(starts, ends), prepend=0)
 
     @staticmethod
     def _fit(words: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Parts of the allowed languages in each text, and the text's log likelihood."""
-        first, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        top = words.max(axis=1)
-        scaled = np.exp(words - top[:, None])
+        """Parts of the allowed languages in each text, and the text's log likelihood.
+
+        ``words`` holds likelihoods relative to each word's best language; the text's is relative to these too.
+        """
+        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        rows = max(1, SLICE // allowed.shape[1])
         parts = allowed / allowed.sum(axis=1, keepdims=True)
+
+        def summed(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            total = np.zeros(parts.shape)
+            for begin in range(0, len(words), rows):
+                own = text[begin:begin + rows]
+                opens = np.flatnonzero(np.diff(own, prepend=-1))
+                total[own[opens]] += np.add.reduceat(measure(words[begin:begin + rows] * parts[own]), opens, axis=0)
+            return total
+
         for _ in range(ITERATIONS):
-            joint = scaled * parts[text]
-            joint /= np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)
-            parts = np.add.reduceat(joint, first, axis=0) / sizes[:, None]
-        total = np.log(np.maximum((scaled * parts[text]).sum(axis=1), 1e-300)) + top
-        return parts, np.add.reduceat(total, first)
+            parts = summed(lambda joint: joint / np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)) / sizes[:, None]
+        return parts, summed(lambda joint: np.log(np.maximum(joint.sum(axis=1, keepdims=True), 1e-300)))[:, 0]
 
     def parts(self, texts: list[str]) -> np.ndarray:
         """Parts of the languages in each text; all texts must have a word.
 
         Starts from all languages and drops the one with the smallest part for as long
-        as the penalised likelihood does not fall.
+        as the penalised likelihood does not fall. Languages with less than a word are first
+        tried together, which saves steps; if one of them is needed, they are tried singly.
         """
-        words, first = self._words(texts)
-        sizes = np.diff(np.append(first, len(words)))
-        single = np.add.reduceat(words, first, axis=0)
+        words, sizes = self._words(texts)
+        first = np.cumsum(sizes) - sizes
+        single = np.add.reduceat(words, first, axis=0, dtype=np.float64)
+        top = words.max(axis=1)
+        single -= np.add.reduceat(top, first, dtype=np.float64)[:, None]
+        words -= top[:, None]
+        np.exp(words, out=words)
         penalty = np.log(sizes + 1) / 2
         allowed = np.ones(single.shape)
         parts, likely = self._fit(words, sizes, allowed)
         alone = likely - single.max(axis=1) <= penalty  # no second language can be worth its penalty
         parts[alone] = np.eye(len(self.languages))[single[alone].argmax(axis=1)]
-        active = np.flatnonzero(~alone)
+        active, singly = np.flatnonzero(~alone), np.zeros(len(sizes), bool)
         while len(active):
-            trial = parts[active] * sizes[active, None] >= 1  # languages with less than a word go together
-            trial &= allowed[active] > 0
-            same = trial.sum(axis=1) == allowed[active].sum(axis=1)
-            trial[trial.sum(axis=1) == 0] = True
-            weakest = np.where(allowed[active] > 0, parts[active], np.inf).argmin(axis=1)
-            trial[same, weakest[same]] = False
-            chosen = np.isin(np.repeat(np.arange(len(sizes)), sizes), active)
-            new_parts, new_likely = self._fit(words[chosen], sizes[active], trial.astype(float))
-            dropped = allowed[active].sum(axis=1) - trial.sum(axis=1)
-            better = (new_likely + penalty[active] * dropped >= likely[active]) & (dropped > 0)
-            active = active[better]
-            parts[active], likely[active], allowed[active] = new_parts[better], new_likely[better], trial[better]
+            before = allowed[active]
+            trial = before * (parts[active] * sizes[active, None] >= 1)
+            one = singly[active] | (trial.sum(axis=1) == before.sum(axis=1)) | (trial.sum(axis=1) == 0)
+            weakest = np.where(before > 0, parts[active], np.inf).argmin(axis=1)
+            trial[one] = before[one]
+            trial[one, weakest[one]] = 0
+            chosen = words if len(active) == len(sizes) else words[np.repeat(np.isin(np.arange(len(sizes)), active), sizes)]
+            new_parts, new_likely = self._fit(chosen, sizes[active], trial)
+            dropped = before.sum(axis=1) - trial.sum(axis=1)
+            better = new_likely + penalty[active] * dropped >= likely[active]
+            kept = active[better]
+            parts[kept], likely[kept], allowed[kept] = new_parts[better], new_likely[better], trial[better]
+            again = ~better & (dropped > 1)
+            singly[active[again]] = True
+            active = active[better | again]
             active = active[allowed[active].sum(axis=1) > 1]
         return parts
 

@@ -5,7 +5,8 @@ depends on the ``WINDOW`` bytes before it alone, so text put in elsewhere does n
 move it. Text that repeats a few words over and over may have no small hash; there a
 cut falls where the hash is the smallest of the last ``QUIET_BYTES``. From every cut a chunk runs to the first cut at least ``LEAST_BYTES`` on.
 Equal chunks have equal digests; where a chunk occurs in several documents, all but
-the one with the smallest id repeat it. Chunks that overlap or touch make one passage.
+the one with the smallest id repeat it. Within a document, every later place that does not
+overlap the first one repeats it. Chunks that overlap or touch make one passage.
 
 With a cut every 28 bytes on average, a shared passage of 50 words holds a chunk with
 odds of about 999 in 1000. Text shorter than ``LEAST_BYTES`` is never reported, unless
@@ -31,6 +32,8 @@ MEAN_BYTES = 28
 LEAST_BYTES = 64
 QUIET_BYTES = 128
 SLICE_BYTES = 1 << 21
+#: Most frequent digests that are looked up where the chunks are, instead of bringing all their chunks together.
+FREQUENT_DIGESTS = 10_000
 GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -81,10 +84,18 @@ def chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text, character[starts] - character[begins[text]], character[stops] - character[begins[text]], digests
 
 
+def repeats_own_text(text: np.ndarray, start: np.ndarray, end: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Whether the same text has an equal chunk that ends before each of the chunks, which are in order."""
+    key = digest.view(np.uint64) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    _, first, same = np.unique(key, return_index=True, return_inverse=True)
+    return start >= end[first][same]
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
         text, start, end, digest = chunks(texts)
-        return pa.RecordBatch.from_arrays([pa.array(digest), pa.array(np.array(ids, np.int64)[text]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["digest", "doc_id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(digest), pa.array(np.array(ids, np.int64)[text]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(repeats_own_text(text, start, end, digest))],
+                                          ["digest", "doc_id", "start", "end", "again"])
 
     for batch in batches:
         ids, texts, size = [], [], 0
@@ -100,17 +111,24 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of ``doc_id, text`` that a document with a smaller id has too.
+    """Passages of ``doc_id, text`` that a document with a smaller id, or the document itself further up, has too.
 
     Returns ``doc_id, start, end, first_doc_id``: the passage in characters from 0,
-    end exclusive, and the smallest id of a document that has a part of it. Documents
+    end exclusive, and the smallest id of a document that has a part of it, which is the
+    document's own if only it repeats the passage. Documents
     that repeat nothing have no row. Rows with the same id count as one document; rows
-    without id or text are left out. Repeats within a document are no concern here.
+    without id or text are left out.
     """
     named = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    table = stored(named.mapInArrow(_chunk_rows, "digest long, doc_id long, start int, end int"), "chunks")
-    shared = table.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter("first_doc_id < last").drop("last")
-    repeats = table.join(shared, "digest").filter("doc_id > first_doc_id").select("doc_id", "start", "end", "first_doc_id").distinct()
+    table = stored(named.mapInArrow(_chunk_rows, "digest long, doc_id long, start int, end int, again boolean"), "chunks")
+    counts = table.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    shared = stored(counts.filter("first_doc_id < last").drop("last"), "shared-chunks")
+    frequent = F.broadcast(shared.orderBy(F.desc("n"), "digest").limit(FREQUENT_DIGESTS))
+    others = [rows.join(frequent, "digest", "left_anti") for rows in (table, shared)]
+    elsewhere = table.join(frequent, "digest").unionByName(others[0].join(others[1], "digest")).filter("doc_id > first_doc_id")
+    own = table.filter("again").withColumn("first_doc_id", F.col("doc_id"))
+    columns = ["doc_id", "start", "end", "first_doc_id"]
+    repeats = elsewhere.select(*columns).unionByName(own.select(*columns)).distinct()
     in_text = Window.partitionBy("doc_id").orderBy("start", "end", "first_doc_id")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opens = repeats.withColumn("opens", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))

@@ -201,11 +201,64 @@ def test_languages_of_mixed_texts(spark):
     assert model.identify([prose(900, 40)]) == model.identify([prose(5, 9, "bb"), prose(900, 40)])[1:]
 
 
+def test_language_work_in_slices_and_by_hand(monkeypatch):
+    draw = np.random.default_rng(5)
+    model = language_mixture.LanguageMixture(list("abcdef"), draw.integers(0, 40, (2 * language_mixture.CELLS, 6)).astype(float))
+    texts = [" Ünï  two words", "x" * 300, prose(1, 120) + "\n\t " + prose(2, 9, "bb"), "a", prose(3, 40)]
+    whole, parts = model._words(texts), model.parts(texts)
+    words = []
+    for text in texts:
+        context, cells = language_mixture._cells(language_mixture._joined([text]))
+        each, at = model.whole[cells] - model.context[context], 0
+        for word in re.findall(rb"[ \t\n]+|[^ \t\n]+", f"   {text.lower()} ".encode()):
+            if word.strip():
+                words.append(each[at:at + len(word) + 1].sum(axis=0))  # with the space that ends it
+            at += len(word)
+    assert np.allclose(whole[0], words, rtol=1e-4) and whole[1].tolist() == [len(text.split()) for text in texts]
+    for size in (6, 50, 777):
+        monkeypatch.setattr(language_mixture, "SLICE", size)
+        assert np.allclose(model._words(texts)[0], whole[0], rtol=1e-4) and np.allclose(model.parts(texts), parts, atol=1e-4)
+
+
+def test_weakest_language_is_worth_its_penalty():
+    draw = np.random.default_rng(6)
+    model = language_mixture.LanguageMixture(list("abcdef"), draw.integers(0, 40, (2 * language_mixture.CELLS, 6)).astype(float))
+    for seed in range(60):
+        text = prose(seed, 3 + seed)
+        words, sizes = model._words([text])
+        relative = np.exp(words - words.max(axis=1)[:, None])
+        parts = model.parts([text])
+        fewer = (parts > 0).astype(float)
+        if fewer.sum() > 1:
+            likely = model._fit(relative, sizes, fewer.copy())[1]
+            fewer[0, np.where(parts[0] > 0, parts[0], np.inf).argmin()] = 0
+            assert model._fit(relative, sizes, fewer)[1] + np.log(sizes + 1) / 2 < likely
+
+
+def test_passages_that_a_document_repeats_itself(spark):
+    passage = prose(80, 60)
+    texts = [f"{passage} {prose(81, 40)} {passage} {prose(82, 40)} {passage}", prose(83, 300), "la " * 500]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id for row in rows} == {0, 2} and all(row.first_doc_id == row.doc_id for row in rows)
+    again = sorted((row.start, row.end) for row in rows if row.doc_id == 0)
+    places = [m.start() for m in re.finditer(passage, texts[0])][1:]
+    assert len(again) == 2 and all(place <= start and end <= place + len(passage) + 1 and end - start > len(passage) / 2 for place, (start, end) in zip(places, again))
+
+
+def test_frequent_and_rare_passages_are_found_alike(spark, monkeypatch):
+    texts = [f"{prose(i, 40)} {prose(90 + i % 3, 60)}" for i in range(12)]
+    found = lambda: sorted(map(tuple, repeated_passages.repeated_passages(documents(spark, texts)).collect()))
+    many = found()
+    monkeypatch.setattr(repeated_passages, "FREQUENT_DIGESTS", 2)
+    assert found() == many and {row[0] for row in many} == set(range(3, 12))
+
+
 def test_shared_passages_survive_insertions(spark):
     passage = prose(70, 80)
     texts = [prose(1, 200), f"{prose(2, 90)} {passage} {prose(3, 50)}", f"é {passage}", prose(4, 150), f"{prose(5, 31)}\n{passage}.", "ha " * 300, "well ha " + "ha " * 200]
     got = {row.doc_id: row for row in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
-    assert set(got) == {2, 4, 6} and got[2].first_doc_id == got[4].first_doc_id == 1
+    assert set(got) == {2, 4, 5, 6} and got[2].first_doc_id == got[4].first_doc_id == 1
+    assert got[5].first_doc_id == got[6].first_doc_id == 5
     for doc_id in (2, 4):
         found = texts[doc_id][got[doc_id].start:got[doc_id].end]
         assert found in passage + "." and len(found) > len(passage) / 2
@@ -227,7 +280,7 @@ OPERATORS = {
 def test_odd_and_empty_tables(spark, name):
     odd = odd_documents(spark)
     rows = OPERATORS[name](odd).collect()
-    assert len(rows) == odd.count() or name == "passages" and {row.doc_id for row in rows} == {2}
+    assert len(rows) == odd.count() or name == "passages" and {row.doc_id for row in rows} == {2, 8, 10}
     assert OPERATORS[name](empty_documents(spark)).collect() == []
 
 
