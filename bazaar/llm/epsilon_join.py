@@ -2,8 +2,9 @@
 
 Unit vectors with a cosine of at least ``t`` lie at most ``eps = sqrt(2 - 2t)`` apart,
 along any axis too. So vectors are sorted by grid cells of that width on their leading
-principal axes, and the sorted sequence is cut into blocks. Two blocks are joined only
-if their boxes lie within ``eps``. Within two blocks, the sequences are halved and joined
+principal axes, and the sorted sequence is cut into blocks. Two blocks meet only if they
+have vectors in neighbouring cells, and are joined only if their boxes lie within
+``eps``. Within two blocks, the sequences are halved and joined
 recursively; halves that are provably too far apart are skipped, and the rest is
 compared in full. No link is lost, and none below the threshold is reported.
 
@@ -14,6 +15,7 @@ of blocks returns its links as sums and as a spanning forest, never as all pairs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from math import sqrt
 
 import numpy as np
@@ -27,10 +29,22 @@ from bazaar.llm.vectors import pack_blocks, principal_axes, project, unit_rows,
 
 THRESHOLD = 0.98
 AXES = 6
+KEY_AXES = 3  # blocks are matched by their cells on these; each cell has 27 neighbours, itself included
 BLOCK = 512
 LEAF = 64
 
 
+def reach(threshold: float) -> float:
+    """Largest distance of unit vectors with a cosine of at least ``threshold``, rounding included."""
+    return sqrt(max(0.0, 2 - 2 * threshold)) + 1e-7
+
+
+def neighbouring_cells(cells: np.ndarray) -> np.ndarray:
+    """The distinct grid cells that touch one of ``cells``, and these themselves."""
+    steps = np.array(list(product((-1, 0, 1), repeat=cells.shape[1])))
+    return np.unique((cells[:, None] + steps).reshape(-1, cells.shape[1]), axis=0)
+
+
 def _apart(a: np.ndarray, b: np.ndarray) -> float:
     """Smallest possible distance of two sets of points, by their boxes."""
     gap = np.maximum(0.0, np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)))
@@ -39,11 +53,11 @@ def _apart(a: np.ndarray, b: np.ndarray) -> float:
 
 def join_sequences(a: np.ndarray, b: np.ndarray, places_a: np.ndarray, places_b: np.ndarray, threshold: float) -> np.ndarray:
     """Which rows of ``a`` and ``b`` have a cosine of at least ``threshold``, as a matrix."""
-    near, reach = np.zeros((len(a), len(b)), bool), sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    near, most = np.zeros((len(a), len(b)), bool), reach(threshold)
     todo = [(0, len(a), 0, len(b))]
     while todo:
         a0, a1, b0, b1 = todo.pop()
-        if _apart(places_a[a0:a1], places_b[b0:b1]) > reach:
+        if _apart(places_a[a0:a1], places_b[b0:b1]) > most:
             continue
         if max(a1 - a0, b1 - b0) <= LEAF:
             near[a0:a1, b0:b1] = a[a0:a1] @ b[b0:b1].T >= threshold
@@ -78,14 +92,14 @@ def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links among distinct vectors ``part, id, times, vector`` with an equal ``part``.
+    """Links among distinct vectors ``part, id, times, vector`` with an equal ``part``. Ids are unique.
 
     Returns rows ``id, linked, other``: ``linked`` sums up to the ``times`` of all
     vectors that ``id`` links to, and the pairs ``id, other`` connect its component.
     """
     spark = vectors.sparkSession
     axes = spark.sparkContext.broadcast(principal_axes(vectors, AXES))
-    width = sqrt(max(0.0, 2 - 2 * threshold)) or 1e-6
+    width = reach(threshold)
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
@@ -99,22 +113,24 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ordered = vectors.withColumn("cells", cells(F.col("vector"))).repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = stored(pack_blocks(ordered, BLOCK), "vector-blocks")
 
-    @F.arrow_udf("array<struct<low:double,high:double>>")
-    def box(column: pa.Array, sizes: pa.Array) -> pa.Array:
+    limits, cell_list = pa.list_(pa.struct([("low", pa.float64()), ("high", pa.float64())])), pa.list_(pa.list_(pa.int32()))
+
+    @F.arrow_udf("struct<box:array<struct<low:double,high:double>>,own:array<array<int>>,near:array<array<int>>>")
+    def extent(column: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
         for data, size in zip(column.to_pylist(), sizes.to_pylist()):
             places = project(unpack(data, size), axes.value)
-            out.append([{"low": low, "high": high} for low, high in zip(places.min(axis=0).tolist(), places.max(axis=0).tolist())])
-        return pa.array(out, pa.list_(pa.struct([("low", pa.float64()), ("high", pa.float64())])))
-
-    boxes = stored(blocks.select("part", "size", "block", box("vectors", "size").alias("box")), "vector-boxes")
-    # On the first axis, near boxes share a cell once one of them is widened by a cell on each side.
-    reached = lambda more: F.explode(F.sequence(F.floor(F.col("box")[0]["low"] / width) - more, F.floor(F.col("box")[0]["high"] / width) + more)).alias("cell")
-    a = boxes.select("part", "size", F.col("block").alias("a"), F.col("box").alias("box_a"), reached(0))
-    b = boxes.select("part", "size", F.col("block").alias("b"), F.col("box").alias("box_b"), reached(1))
+            own = np.unique(np.floor(places[:, :KEY_AXES] / width).astype(np.int32), axis=0)
+            box = [{"low": low, "high": high} for low, high in zip(places.min(axis=0).tolist(), places.max(axis=0).tolist())]
+            out.append({"box": box, "own": own.tolist(), "near": neighbouring_cells(own).tolist()})
+        return pa.array(out, pa.struct([("box", limits), ("own", cell_list), ("near", cell_list)]))
+
+    extents = stored(blocks.select("part", "size", "block", extent("vectors", "size").alias("extent")), "vector-extents")
+    a = extents.select("part", "size", F.col("block").alias("a"), F.col("extent.box").alias("box_a"), F.explode("extent.own").alias("cell"))
+    b = extents.select("part", "size", F.col("block").alias("b"), F.col("extent.box").alias("box_b"), F.explode("extent.near").alias("cell"))
     gaps = F.zip_with("box_a", "box_b", lambda x, y: F.greatest(F.lit(0.0), x["low"] - y["high"], y["low"] - x["high"]))
     apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    pairs = a.join(b, ["part", "size", "cell"]).filter((F.col("a") <= F.col("b")) & (apart <= width * width + 1e-9)).select("a", "b").distinct()
+    pairs = a.join(b, ["part", "size", "cell"]).filter((F.col("a") <= F.col("b")) & (apart <= width * width)).select("a", "b").distinct()
 
     side = lambda name: blocks.select(F.col("block").alias(name), F.struct("ids", "times", "size", "vectors").alias(f"block_{name}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "block_a", "block_b")
@@ -144,17 +160,20 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD)
 
     Returns one row per input row: ``vec_id, n_links, component_id, kept``. Vectors
     without a label or a direction link with nothing; their group is themselves.
-    Groups keep the vector with the smallest id.
+    Groups keep the vector with the smallest id. Rows with equal ids and different
+    vectors are rows of their own.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("string").alias("part"), F.col("embedding").alias("vector"))
     fit = F.coalesce(usable(F.col("vector")) & F.col("part").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     marked = rows.withColumn("fit", fit)
-    distinct = stored(marked.filter("fit").groupBy("part", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("times")), "distinct-vectors")
+    distinct = marked.filter("fit").groupBy("part", "vector").agg(F.min("vec_id").alias("least"), F.count("*").alias("times"))
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")  # vec_id may repeat
     links = stored(link_vectors(distinct, threshold), "vector-links")
-    labels = connected_components(links.filter("other is not null").select("id", "other"))
+    labels = connected_components(links.filter("other is not null").select("id", "other")).withColumnRenamed("node", "id")
+    smallest = labels.join(distinct.select("id", "least"), "id").groupBy("component").agg(F.min("least").alias("component_id"))
     sums = links.groupBy("id").agg(F.sum("linked").alias("linked"))
-    groups = distinct.join(sums, "id", "left").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "part", "vector", (F.coalesce("linked", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    groups = distinct.join(sums, "id", "left").join(labels.join(smallest, "component"), "id", "left").select(
+        "part", "vector", (F.coalesce("linked", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("component_id", "least").alias("component_id"))
     found = marked.filter("fit").join(groups, ["part", "vector"]).select("vec_id", "n_links", "component_id")
     alone = marked.filter("not fit").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return found.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -148,7 +148,8 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     Returns ``query_id, rank, vec_id, score``, ranks from 1; equal scores go by the smaller
     id. A query is no neighbour of itself. Vectors without a direction and rows without an
-    id take no part. Only vectors of equal length are compared. Repeated rows count once.
+    id take no part. Only vectors of equal length are compared. Repeated rows count once; of
+    different vectors with one id, the nearest one counts, on either side.
     """
     spark = embeddings.sparkSession
     rows = embeddings.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
@@ -164,7 +165,7 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     top = lambda found: found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
     beat = top(near).filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("beat"))
 
-    queries = rows.filter("asked").select("id", "vector", "length").dropDuplicates(["id"])
+    queries = rows.filter("asked").select("id", "vector", "length").dropDuplicates(["id", "vector"])
     groups = max(1, -(-queries.count() // QUERY_BLOCK))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = queries.join(beat, "id", "left").select("length", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"), F.struct("id", F.coalesce("beat", F.lit(-1.0)).alias("beat"), "vector").alias("query"))

@@ -30,6 +30,7 @@ def _units(rows):
 
 def test_near_duplicates_equal_brute_force(spark):
     rows = _vectors()
+    rows += [(row[0] + 30 * 7, row[1], row[2]) for row in rows[:60]] + [(3, rows[40][1], rows[40][2]), (3, rows[41][1], rows[41][2])]  # ids that repeat
     usable, units = _units(rows)
     links, group = [0] * len(rows), [row[0] for row in rows]
     near = [(usable[a], usable[b]) for a, b in zip(*np.nonzero(np.triu(units @ units.T >= 0.98, 1))) if rows[usable[a]][2] == rows[usable[b]][2] is not None]
@@ -90,3 +91,14 @@ def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest_vectors.nearest(none, F.col("vec_id") == 50).collect() == []
     assert epsilon_join.near_duplicate_vectors(none).collect() == []
+
+
+def test_vectors_that_share_an_id(spark):
+    rows = [(50, [1.0, 0.0], 1), (50, [0.0, 1.0], 1), (51, [1.0, 0.1], 1), (52, [0.2, 1.0], 1), (53, [1.0, 1.0], 1), (53, [0.0, 2.0], 1)]
+    got = nearest_vectors.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 50, 2).collect()
+    assert sorted((row["rank"], row.vec_id, round(row.score, 3)) for row in got) == [(1, 53, 1.0), (2, 51, 0.995)]
+
+
+def test_neighbouring_cells():
+    cells = epsilon_join.neighbouring_cells(np.array([[0, 0, 0], [0, 0, 1]]))
+    assert sorted(map(tuple, cells)) == sorted(itertools.product((-1, 0, 1), (-1, 0, 1), (-1, 0, 1, 2)))
