@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import gzip
 import io
 import json
 import os
@@ -14,7 +15,7 @@ from bazaar.operators.staging import stg_clickstream
 from bazaar.functions.text import safe_session_key
 from bazaar.functions.value_types import value_type
 from bazaar.schemas import CSV_TARGETS, SHOP_USERS
-from bazaar.sources.clickstream_files import events_json_export, json_raw_load
+from bazaar.sources.clickstream_files import events_json_export, json_raw_load, number_lines, numbered_lines, qualified_path, split_lines
 from bazaar.sources.landing_csv import landed_csv_lines, load_folder, load_with_rejects, parse_lines, rejected_lines
 from bazaar.sources.tables import RawTables
 from tests.builders import raw
@@ -223,3 +224,16 @@ def test_landed_csv_lines_number_lines_across_file_splits(spark, scratch):
     assert splits > 1
     assert len(rows) == len(lines)
     assert all(lines[r["line_number"] - 1] == r["line"] for r in rows)
+
+
+def test_files_read_whole_have_the_lines_of_the_line_reader(spark, scratch):
+    # bytes made up for the test: a byte order mark, bytes that are no UTF-8, empty lines, a compressed file
+    files = {"a.json": b"a\nb\n", "b.json": b"a\n\n", "c.json": b"\n", "d.json": b"", "e.json": b"\xef\xbb\xbfq\r\n\xff\xe9x\nlast", "f +%.json": "\u20ac\n\n z".encode(),
+             "g.json.gz": gzip.compress(b"one\ntwo\n")}
+    for name, content in files.items():
+        with open(os.path.join(scratch, name), "wb") as out:
+            out.write(content)
+    by_line = number_lines(split_lines(spark.read.option("lineSep", "\n").text(scratch)), qualified_path(spark, scratch))
+    rows = lambda lines: sorted((r[0], r[1], bytes(r[2])) for r in lines.select("metadata_filename", "metadata_file_row_number", F.col("text").cast("binary")).collect())
+    assert rows(numbered_lines(spark, scratch)) == rows(by_line)
+    assert len(rows(by_line)) == 13
