@@ -126,3 +126,12 @@ def test_tables_read_empty_before_the_first_batch(spark, scratch):
     tables = SessionTables(spark, os.path.join(scratch, "nothing-yet"), daily=True)
     assert tables.sessions().count() == 0 and tables.sessions().columns[-1] == "enhanced_session_id"
     assert tables.daily_activity().count() == 0
+
+
+def test_many_small_files_load_in_one_batch(spark, scratch):
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
+    for number in range(1_100):
+        _land(landing, f"{number}.json", ["x", "y"])
+    rows = stream_backfill(spark, landing, table, os.path.join(scratch, "ckpt"))
+    assert rows.distinct().count() == 2_200
+    assert [name for name in os.listdir(table) if name.startswith("load_batch=")] == ["load_batch=0"]
