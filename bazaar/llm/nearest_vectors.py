@@ -128,18 +128,21 @@ def _search_windows(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
         yield search(before, own, [])
 
 
-def _search_block(queries: list[dict], ids: np.ndarray, units: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+def _search_block(queries: pa.StructArray, ids: np.ndarray, units: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """Vectors of a block that reach a query's score to beat."""
-    asked, beat = unit_rows(np.array([query["vector"] for query in queries], np.float64)), np.array([query["beat"] for query in queries])
+    vectors = queries.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, units.shape[1])
+    asked, beat, asked_ids = unit_rows(vectors), queries.field("beat").to_numpy(), queries.field("id").to_numpy()
     centre = units.mean(axis=0)
     centre = centre / (np.linalg.norm(centre) or 1.0)
     angle = lambda cosine: np.arccos(np.clip(cosine, -1, 1))
     hopeful = np.flatnonzero(angle(asked @ centre) - angle(units @ centre).max() <= angle(beat) + 1e-7)
     if not len(hopeful):
         return []
-    own = np.array([queries[i]["id"] for i in hopeful])
+    own = asked_ids[hopeful]
     scores = asked[hopeful] @ units.T
     scores[(own[:, None] == ids) | (scores < beat[hopeful, None] - 10.0 ** -DIGITS)] = -np.inf
+    reached = np.isfinite(scores).any(axis=1)
+    own, scores = own[reached], scores[reached]
     return [(int(own[row]), vec_id, score) for row, vec_id, score in best(scores, ids, k)]
 
 
@@ -179,9 +182,11 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 units = unpack(batch["vectors"][row].as_py(), batch["length"][row].as_py())
-                yield _found(_search_block(batch["queries"][row].as_py(), np.array(batch["ids"][row].as_py()), units, k))
+                yield _found(_search_block(batch["queries"][row].values, batch["ids"][row].values.to_numpy(), units, k))
 
-    better = blocks.join(asked, ["length", "part_of"]).select("queries", "ids", "length", "vectors").mapInArrow(checked, FOUND)
+    # Every part of the blocks gets a copy of the queries. Together the copies are too large to broadcast, though
+    # the queries alone may seem small enough.
+    better = blocks.join(asked.hint("merge"), ["length", "part_of"]).select("queries", "ids", "length", "vectors").mapInArrow(checked, FOUND)
     return top(near.unionByName(better)).select("query_id", "rank", "vec_id", "score")
 
 

@@ -102,3 +102,11 @@ def test_vectors_that_share_an_id(spark):
 def test_neighbouring_cells():
     cells = epsilon_join.neighbouring_cells(np.array([[0, 0, 0], [0, 0, 1]]))
     assert sorted(map(tuple, cells)) == sorted(itertools.product((-1, 0, 1), (-1, 0, 1), (-1, 0, 1, 2)))
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    found = nearest_vectors.nearest(spark.createDataFrame(_vectors(), SCHEMA), F.col("vec_id") % 50 == 0)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "SortMergeJoin [length" in plan
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "part_of" in line]
