@@ -10,6 +10,7 @@ from bazaar.operators.clickstream import daily_active_visitors
 from bazaar.operators.sessions import sessionize
 from bazaar.operators.staging import stg_clickstream
 from bazaar.schemas import RAW_CLICKSTREAM
+from bazaar.session import prepare
 from bazaar.streaming.ingest import stream_backfill
 from bazaar.streaming.sessions import SessionTables, stream_sessions
 from tests.helpers import assert_same_rows, spark_rows
@@ -135,3 +136,12 @@ def test_many_small_files_load_in_one_batch(spark, scratch):
     rows = stream_backfill(spark, landing, table, os.path.join(scratch, "ckpt"))
     assert rows.distinct().count() == 2_200
     assert [name for name in os.listdir(table) if name.startswith("load_batch=")] == ["load_batch=0"]
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/table"
+    for i in range(1000):
+        _land(landing, f"f{i}.json", [_doc(i, "s", "2024-01-01 00:00:00")])
+    assert stream_backfill(prepare(spark), landing, table, f"{scratch}/ckpt").count() == 1000
+    written = [name for name in os.listdir(f"{table}/load_batch=0") if name.endswith(".parquet")]
+    assert len(written) <= spark.sparkContext.defaultParallelism + 1
