@@ -1,6 +1,7 @@
 """Streaming ingest and incrementally maintained sessions."""
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -11,6 +12,8 @@ from bazaar.operators.sessions import sessionize
 from bazaar.operators.staging import stg_clickstream
 from bazaar.schemas import RAW_CLICKSTREAM
 from bazaar.session import prepare
+from bazaar.sources import clickstream_files
+from bazaar.streaming import ingest
 from bazaar.streaming.ingest import stream_backfill
 from bazaar.streaming.sessions import SessionTables, stream_sessions
 from tests.helpers import assert_same_rows, spark_rows
@@ -145,3 +148,22 @@ def test_many_small_files_are_read_in_few_tasks(spark, scratch):
     assert stream_backfill(prepare(spark), landing, table, f"{scratch}/ckpt").count() == 1000
     written = [name for name in os.listdir(f"{table}/load_batch=0") if name.endswith(".parquet")]
     assert len(written) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_only_large_and_compressed_files_are_read_by_lines(spark, scratch, monkeypatch):
+    landing, by_lines = f"{scratch}/landing", []
+    number = ingest.number_lines
+    monkeypatch.setattr(ingest, "number_lines", lambda lines, root: by_lines.append(1) or number(lines, root))
+    monkeypatch.setattr(clickstream_files, "WHOLE_FILE_BYTES", 20)
+    _land(landing, "a/small.json", ["x", "y"])
+    assert stream_backfill(spark, landing, f"{scratch}/table", f"{scratch}/ckpt").count() == 2
+    assert not by_lines
+    _land(landing, "a/la[r]ge {1} %41+.json", [f"line {i}" for i in range(1, 9)])
+    _land(landing, "b/small.json", ["z"])
+    with gzip.open(f"{landing}/b/c.json.gz", "wt") as out:
+        out.write("q\n")
+    rows = stream_backfill(spark, landing, f"{scratch}/table", f"{scratch}/ckpt").collect()
+    assert by_lines
+    found = sorted((r["metadata_filename"], r["metadata_file_row_number"], r["event_data"]) for r in rows)
+    assert found == [*[("a/la[r]ge {1} %41+.json", i, f"line {i}") for i in range(1, 9)],
+                     ("a/small.json", 1, "x"), ("a/small.json", 2, "y"), ("b/c.json.gz", 1, "q"), ("b/small.json", 1, "z")]
