@@ -13,12 +13,14 @@ State lives in three places under ``state_dir``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.frames import union_all
 from bazaar.schemas import CSV_TARGETS, RAW_SCHEMAS
-from bazaar.sources.landing_csv import data_lines, landed_csv_lines, parse_lines, strip_cr, target_of
+from bazaar.sources.landing_csv import data_lines, landed_csv_lines, landed_csv_names, parse_lines, strip_cr, target_of
 from bazaar.sources.tables import path_exists
 
 LEDGER_COLUMNS = ["file_name", "target_table", "data_lines", "loaded_rows", "rejected_rows"]
@@ -50,31 +52,39 @@ def appended_rows(spark: SparkSession, state_dir: str, raw_table: str) -> DataFr
 
 
 def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) -> DataFrame:
-    """Load every landed file not loaded before; return the per-file ledger.
+    """Load every file of a table of landed lines not loaded before; return the per-file ledger."""
+    return _ingest(spark, landing.select("file_name").distinct(), lambda wanted: landing.filter(wanted(F.col("file_name"))), state_dir)
+
+
+def _ingest(spark: SparkSession, files: DataFrame, read: Callable[[Callable[[Column], Column]], DataFrame], state_dir: str) -> DataFrame:
+    """Load those of ``files`` that were not loaded before; ``read`` returns the lines of the files with a wanted name.
 
-    Each folder's lines are parsed once; loaded rows and rejects are written
+    Each folder's lines are read and parsed once; loaded rows and rejects are written
     per source file, and the ledger row of a file is added only after both.
     """
     ledger = read_ledger(spark, state_dir)
-    files = landing.select("file_name").distinct()
-    new_files = files if ledger is None else files.join(ledger.select("file_name"), "file_name", "left_anti")
-    todo = landing.join(new_files, "file_name", "left_semi")
+    new_files = (files if ledger is None else files.join(ledger.select("file_name"), "file_name", "left_anti")).checkpoint()
+
+    def todo(wanted: Callable[[Column], Column]) -> DataFrame:
+        # names are few and short next to lines; a shuffle by name would bring all lines of a file to one task
+        return read(wanted).join(F.broadcast(new_files.filter(wanted(F.col("file_name")))), "file_name", "left_semi")
+
     arrived = {row[0] for row in new_files.select(target_of(F.col("file_name"))).distinct().collect()}
 
     def quarantine(lines: DataFrame) -> None:
         lines.select("file_name", "line_number", "line", "reason", F.col("file_name").alias("source_file")).write.mode(
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(f"{state_dir}/quarantine")
 
-    counts = [todo.limit(0).select("file_name", *[F.lit(0).cast("bigint").alias(c) for c in LEDGER_COLUMNS[2:]])]
+    counts = [new_files.limit(0).select("file_name", *[F.lit(0).cast("bigint").alias(c) for c in LEDGER_COLUMNS[2:]])]
     if None in arrived:
-        unknown = todo.filter(target_of(F.col("file_name")).isNull() & (F.col("line_number") > 1))
+        unknown = todo(lambda name: target_of(name).isNull()).filter("line_number > 1")
         quarantine(unknown.withColumn("line", strip_cr("line")).withColumn("reason", F.lit("unknown_folder")))
         lines = F.count(F.lit(1))
         counts.append(unknown.groupBy("file_name").agg(lines.alias("data_lines"), F.lit(0).cast("bigint").alias("loaded_rows"), lines.alias("rejected_rows")))
     for folder, (target, schema) in CSV_TARGETS.items():
         if target not in arrived:
             continue
-        parsed = parse_lines(data_lines(todo, folder), schema).withColumn("source_file", F.col("file_name"))
+        parsed = parse_lines(data_lines(todo(lambda name, folder=folder: name.startswith(folder)), folder), schema).withColumn("source_file", F.col("file_name"))
         parsed = parsed.checkpoint()
         (
             parsed.filter(F.col("_reason").isNull())
@@ -106,7 +116,7 @@ def ingest_csv_drop(spark: SparkSession, landing: DataFrame, state_dir: str) ->
 
 def ingest_csv_files(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Load the CSV files below ``landing_dir`` that were not loaded before; return the ledger."""
-    return ingest_csv_drop(spark, landed_csv_lines(spark, landing_dir), state_dir)
+    return _ingest(spark, landed_csv_names(spark, landing_dir), lambda wanted: landed_csv_lines(spark, landing_dir, wanted), state_dir)
 
 
 def reconcile_landing(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ from left to right and never step back, so long lines cost no more per character
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.schemas import CSV_TARGETS
-from bazaar.sources.clickstream_files import numbered_lines
+from bazaar.sources.clickstream_files import numbered_lines, qualified_path, relative_path
 
 _ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',({_ENCLOSED}(?:"[^,]*+|$)|[^,]*+)'
@@ -44,8 +46,16 @@ def raw_fields(text: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """Unquote one raw field; unquoted empty, NULL or null is NULL."""
+    inside = raw.substr(F.lit(2), F.length(raw) - 2)
+    plain = (F.length(raw) > 1) & raw.endswith('"') & ~inside.contains('"')  # most quoted fields need no pattern
     inner = F.replace(F.regexp_extract(raw, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, _QUOTED, 2))).when(raw.isin("", "NULL", "null"), F.lit(None)).otherwise(raw)
+    quoted = F.when(plain, inside).otherwise(F.concat(inner, F.regexp_extract(raw, _QUOTED, 2)))
+    return F.when(raw.startswith('"'), quoted).when(raw.isin("", "NULL", "null"), F.lit(None)).otherwise(raw)
+
+
+def field_values(text: Column) -> Column:
+    """Array of the unquoted fields of a line."""
+    return F.transform(raw_fields(text), field_value)
 
 
 def _type_code(dtype: T.DataType) -> str:
@@ -56,9 +66,8 @@ def _type_code(dtype: T.DataType) -> str:
     return "s"
 
 
-def _field_ok(raw: Column, code: Column) -> Column:
-    """Whether one raw field is NULL or a valid value of its column type."""
-    value = field_value(raw)
+def _field_ok(value: Column, code: Column) -> Column:
+    """Whether one field is NULL or a valid value of its column type."""
     integer = value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
     return value.isNull() | (code == "s") | ((code == "i") & integer) | ((code == "d") & value.rlike(_DECIMAL))
 
@@ -67,12 +76,12 @@ def _type_codes(schema: T.StructType) -> Column:
     return F.array(*[F.lit(_type_code(f.dataType)) for f in schema.fields])
 
 
-def _reason(raw: Column, codes: Column) -> Column:
+def _reason(values: Column, codes: Column) -> Column:
     """Why a line with these fields does not load; NULL if it does."""
     # one pass over the fields, so a filter on the reason that the optimizer
     # pushes below a projection splits the line only twice
-    all_ok = F.forall(F.zip_with(raw, codes, _field_ok), lambda ok: ok)
-    return F.when(F.size(raw) != F.size(codes), F.lit(REASON_FIELD_COUNT)).when(~all_ok, F.lit(REASON_CAST))
+    all_ok = F.forall(F.zip_with(values, codes, _field_ok), lambda ok: ok)
+    return F.when(F.size(values) != F.size(codes), F.lit(REASON_FIELD_COUNT)).when(~all_ok, F.lit(REASON_CAST))
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -90,11 +99,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     numeric field is not a number of its type.
     """
     text = strip_cr("line")
-    df = lines.withColumn("_text", text).withColumn("_raw", raw_fields(F.col("_text")))
-    width = len(schema.fields)
-    reason = _reason(F.col("_raw"), _type_codes(schema))
-    values = [field_value(F.get(F.col("_raw"), i)) for i in range(width)]
-    typed = [_typed(v, f.dataType).alias(f.name) for v, f in zip(values, schema.fields)]
+    df = lines.withColumn("_text", text).withColumn("_values", field_values(F.col("_text")))
+    reason = _reason(F.col("_values"), _type_codes(schema))
+    typed = [_typed(F.get(F.col("_values"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     return df.select(*lines.columns, "_text", reason.alias("_reason"), *typed)
 
 
@@ -134,7 +141,7 @@ def rejected_lines(landing: DataFrame) -> DataFrame:
     for folder, (_, schema) in CSV_TARGETS.items():
         codes = F.when(F.col("file_name").startswith(folder), _type_codes(schema)).otherwise(codes)
     lines = landing.filter(F.col("line_number") > 1).withColumn("_codes", codes).filter(F.col("_codes").isNotNull())
-    checked = lines.withColumn("line", strip_cr("line")).withColumn("reason", _reason(raw_fields(F.col("line")), F.col("_codes")))
+    checked = lines.withColumn("line", strip_cr("line")).withColumn("reason", _reason(field_values(F.col("line")), F.col("_codes")))
     return checked.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
 
 
@@ -146,15 +153,21 @@ def target_of(file_name: Column) -> Column:
     return expr
 
 
-def landed_csv_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+def landed_csv_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``file_name`` of every CSV file below ``landing_dir`` that is not empty; no file is read."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv").load(landing_dir)
+    return files.filter("length > 0").select(relative_path(F.col("_metadata.file_path"), qualified_path(spark, landing_dir)).alias("file_name"))
+
+
+def landed_csv_lines(spark: SparkSession, landing_dir: str, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
     """Read every CSV file below ``landing_dir`` as numbered text lines.
 
     Produces the same ``file_name, line_number, line`` table the loaders take,
     with ``file_name`` relative to ``landing_dir`` (so ``raw/users/...`` routes
     to the users table). Files are read splittably (see
-    :func:`bazaar.sources.clickstream_files.numbered_lines`).
+    :func:`bazaar.sources.clickstream_files.numbered_lines`), those with a ``wanted`` name only.
     """
-    lines = numbered_lines(spark, landing_dir, "*.csv")
+    lines = numbered_lines(spark, landing_dir, "*.csv", wanted)
     return lines.select(
         F.col("metadata_filename").alias("file_name"), F.col("metadata_file_row_number").alias("line_number"),
         F.col("text").alias("line"),

@@ -1,6 +1,7 @@
 """Lines and cells that only look like what they should be; all are made up."""
 
 import csv
+import os
 import pathlib
 
 import pytest
@@ -10,6 +11,7 @@ from bazaar.functions.json_doc import integer_member, member, parse_members, vis
 from bazaar.functions.value_types import value_type
 from bazaar.operators.clickstream import approx_top_pages
 from bazaar.plans.csv_ingest import appended_rows, ingest_csv_files
+from bazaar.sources import clickstream_files
 from bazaar.sources.landing_csv import field_value, raw_fields
 
 
@@ -76,3 +78,24 @@ def test_files_of_all_tables_load_and_unknown_ones_are_listed(spark, scratch):
     assert appended_rows(spark, f"{scratch}/state", "depots").first()["name"] == 'Depot 5" F'
     reasons = spark.read.parquet(f"{scratch}/state/quarantine").groupBy("reason").count().collect()
     assert sorted(map(tuple, reasons)) == [("cast", 1), ("unknown_folder", 2)]
+
+
+def test_the_lines_of_a_large_file_are_parsed_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(clickstream_files, "WHOLE_FILE_BYTES", 1000)
+    os.makedirs(f"{scratch}/landing/raw/distribution_centers")
+    with open(f"{scratch}/landing/raw/distribution_centers/a.csv", "w") as out:
+        out.write("id,name,latitude,longitude\n" + "".join(f'{i},"depot {i}",1.5,2.5\n' for i in range(2000)))
+    # no table counts as small enough to be copied to all tasks by itself
+    settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.files.openCostInBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ledger = ingest_csv_files(spark, f"{scratch}/landing", f"{scratch}/state").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert [(r["data_lines"], r["loaded_rows"]) for r in ledger] == [(2000, 2000)]
+    parts = [name for _, _, names in os.walk(f"{scratch}/state/appended/distribution_centers") for name in names if name.endswith(".parquet")]
+    assert len(parts) > 1
