@@ -13,7 +13,7 @@ from bazaar.operators.staging import stg_clickstream
 from bazaar.schemas import RAW_CLICKSTREAM
 from bazaar.session import prepare
 from bazaar.sources import clickstream_files
-from bazaar.streaming import ingest
+from bazaar.streaming import ingest, sessions
 from bazaar.streaming.ingest import stream_backfill
 from bazaar.streaming.sessions import SessionTables, stream_sessions
 from tests.helpers import assert_same_rows, spark_rows
@@ -167,3 +167,14 @@ def test_only_large_and_compressed_files_are_read_by_lines(spark, scratch, monke
     found = sorted((r["metadata_filename"], r["metadata_file_row_number"], r["event_data"]) for r in rows)
     assert found == [*[("a/la[r]ge {1} %41+.json", i, f"line {i}") for i in range(1, 9)],
                      ("a/small.json", 1, "x"), ("a/small.json", 2, "y"), ("b/c.json.gz", 1, "q"), ("b/small.json", 1, "z")]
+
+
+def test_a_batch_from_one_file_is_parsed_by_all_task_slots(spark, scratch, monkeypatch):
+    parts, parse = [], sessions.stg_clickstream
+    monkeypatch.setattr(sessions, "stg_clickstream", lambda raw, **options: parts.append(raw.rdd.getNumPartitions()) or parse(raw, **options))
+    rows = [(_doc(i, "a", f"2024-01-01 00:{i:02d}:00"), "f.json", i, dt.datetime(2024, 1, 2)) for i in range(60)]
+    batch = spark.createDataFrame(rows, RAW_CLICKSTREAM).coalesce(1)
+    tables = SessionTables(spark, f"{scratch}/tables", daily=True)
+    tables.apply_batch(batch, 0)
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert [r["events"] for r in tables.daily_activity().collect()] == [60]
