@@ -56,7 +56,7 @@ class EventArchive:
         return self._taken(table_versions(self.spark, f"{self.root}/lines")).filter("event_id is null").select(*LINE, "event_data")
 
     def _new_lines(self, raw: DataFrame) -> DataFrame | None:
-        """Lines of ``raw`` that are not stored yet, None if there are none. Copies of a line are numbered, so later ones count as new.
+        """Parsed lines of ``raw`` that are not stored yet, None if there are none. Copies of a line are numbered, so later ones count as new.
 
         File loads with as many lines as before are passed over without reading their documents.
         """
@@ -66,18 +66,19 @@ class EventArchive:
         changed = size(raw).join(size(taken), [*load, "lines"], "left_anti").select(*load).checkpoint()
         if changed.isEmpty():
             return None
-        numbered = raw.join(changed, load, "left_semi").withColumn("copy", F.row_number().over(Window.partitionBy(*LINE).orderBy("event_data")))
+        # not by sorting, as the lines are long; they are parsed before they are sorted, and then keep only what is stored
+        new = raw.join(changed.hint("shuffle_hash"), load, "left_semi").withColumn("_text_hash", F.xxhash64("event_data"))
+        staged = stg_clickstream(new, True, ("sequence_number", *TEXT_MEMBERS), keep=("event_data", "_text_hash")).withColumns({
+            "sequence_number": integer_member("sequence_number"),
+            "event_data": F.when(F.col("event_id").isNull(), F.col("event_data")),
+        })
+        numbered = staged.withColumn("copy", F.row_number().over(Window.partitionBy(*LINE).orderBy("_text_hash"))).drop("_text_hash")
         return numbered.join(taken.select(*LINE, "copy"), [*LINE, "copy"], "left_anti")
 
     def _take(self, raw: DataFrame) -> None:
         new = self._new_lines(raw)
-        if new is None:
-            return
-        staged = stg_clickstream(new, True, ("sequence_number", *TEXT_MEMBERS), keep=("copy", "event_data"))
-        materialize_table(staged.withColumns({
-            "sequence_number": integer_member("sequence_number"),
-            "event_data": F.when(F.col("event_id").isNull(), F.col("event_data")),
-        }), f"{self.root}/lines")
+        if new is not None:
+            materialize_table(new, f"{self.root}/lines")
 
     def _merge_newest(self) -> None:
         """Merge the newest stored lines into the archive, unless that is done."""

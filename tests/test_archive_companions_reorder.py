@@ -1,6 +1,8 @@
 """Event archive, products bought together and the reorder plan, against brute force on small tables."""
 
+import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -8,6 +10,7 @@ from bazaar.operators import reorder, staging
 from bazaar.operators.companions import also_bought
 from bazaar.operators.event_archive import EventArchive
 from bazaar.plans.graph import ShopModels
+from bazaar.schemas import RAW_CLICKSTREAM
 from tests.builders import raw, ts
 
 
@@ -75,3 +78,19 @@ def test_forecast_beats_repeating_the_last_count(spark, data_root):
     m = ShopModels(spark, f"{data_root}/sf0.1")
     error = reorder.forecast_error(reorder.stock_reorder_plan(m.stg_products, m.stg_order_items, m.stg_inventory_items)).first()
     assert error.products >= 1000 and error.error <= 0.9 * error.error_of_repeating
+
+
+def test_new_lines_are_parsed_before_they_are_sorted(spark, scratch, capsys):
+    rows = [('{"id": 1, "uri": "/"}', "f.json", 1, dt.datetime(2024, 1, 2)), ("no document", "f.json", 2, dt.datetime(2024, 1, 2))]
+    archive = EventArchive(spark, f"{scratch}/archive")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = archive._new_lines(spark.createDataFrame(rows, RAW_CLICKSTREAM))
+        new.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and not re.search("SortMergeJoin.*LeftSemi", plan)
+    assert plan.index("Window") < plan.index("from_json")
+    assert {r["event_id"]: r["event_data"] for r in new.collect()} == {1: None, None: "no document"}
